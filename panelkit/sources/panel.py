@@ -94,10 +94,10 @@ def read_delivery(
     return spark.read.format(fmt).load(path)
 
 
-def _parse(raw: DataFrame) -> DataFrame:
+def _parse(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """First pass: every regular expression runs once per field."""
     present = set(raw.columns)
-    cols = [
+    cols = [F.col(c) for c in keep] + [
         F.col(ROW_ID).cast("bigint").alias(ROW_ID),
         to_number("year").alias("_year"),
         to_number("qtr").alias("_qtr"),
@@ -117,7 +117,7 @@ def _parse(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def _derive(parsed: DataFrame, key_width: int) -> DataFrame:
+def _derive(parsed: DataFrame, key_width: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Second pass: typed key and period, midpoint, final column order."""
     typed = parsed.withColumns(
         {
@@ -129,20 +129,23 @@ def _derive(parsed: DataFrame, key_width: int) -> DataFrame:
     derived = typed.withColumns(
         {"mid": midpoint("low", "high"), "period": period_label("year", "qtr")}
     )
-    return derived.select(*[c for c in PANEL_COLUMNS if c in derived.columns])
+    return derived.select(*[c for c in PANEL_COLUMNS if c in derived.columns], *keep)
 
 
-def normalize_panel(raw: DataFrame, key_width: int = 5) -> DataFrame:
+def normalize_panel(
+    raw: DataFrame, key_width: int = 5, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Check the delivery's columns and coerce every field leniently.
 
     Fails up front naming every missing required column.  Without a `row_id`
     column one is assigned with monotonically_increasing_id, which follows file
-    order only within a single file.
+    order only within a single file.  Columns named in `keep` (for instance
+    copies of raw fields) are passed through after the panel columns.
     """
     check_columns(raw.columns)
     if ROW_ID not in raw.columns:
         raw = raw.withColumn(ROW_ID, F.monotonically_increasing_id())
-    return _derive(_parse(raw), key_width)
+    return _derive(_parse(raw, keep), key_width, keep)
 
 
 def load_panel(

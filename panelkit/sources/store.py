@@ -40,14 +40,18 @@ def write_csv(
     path: str,
     order_by: list[Column | str] | None = None,
     single_file: bool = False,
+    drop: list[str] | None = None,
 ) -> str:
     """Write a headed UTF-8 CSV with RFC 4180 quoting and no index column.
 
     With `order_by` the rows are range-sorted first, so the part files read in
-    name order give the rows in that order.  `single_file` funnels the sorted
+    name order give the rows in that order.  `drop` removes columns after the
+    sort (a sort key that is not exported).  `single_file` funnels the sorted
     rows through one task into one file; keep it for small downloads.
     """
     out = df.orderBy(*order_by) if order_by else df
+    if drop:
+        out = out.drop(*drop)
     if single_file:
         out = out.coalesce(1)
     (
