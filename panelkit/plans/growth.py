@@ -157,3 +157,97 @@ def growth_for_state(spark: SparkSession, data_dir: str, state: str = common.DEF
 def range_growth_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of the low and high bounds side by side and their spread."""
     return rollups.range_growth_spread(common.view(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the reports above; see `common.growth_sql`.
+_N = common.NORMALIZED_PANEL_SQL
+_G = common.GROWTH_SELECT_SQL
+
+
+def _pct(column: str) -> str:
+    return f"round_even({column} * 100 * 100, 0) / 100"
+
+
+GROWTH_TABLE_SQL = f"WITH {_N}, {common.growth_sql('v', 'mid')} SELECT {_G} FROM growth"
+
+GROWTH_TABLE_LOW_SQL = f"WITH {_N}, {common.growth_sql('v', 'low')} SELECT {_G} FROM growth"
+
+GROWTH_TABLE_HIGH_SQL = f"WITH {_N}, {common.growth_sql('v', 'high')} SELECT {_G} FROM growth"
+
+_PERCENT_TABLE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY gap_debt_minus_pop DESC NULLS LAST, cbsa) AS INTEGER) AS position,
+       CBSA_NAME, cbsa, bucket,
+       {_pct('debt_cagr')} AS debt_cagr_pct,
+       {_pct('pop_cagr')} AS pop_cagr_pct,
+       {_pct('gap_debt_minus_pop')} AS debt_minus_pop_pp,
+       debt_years, pop_2020, pop_2022
+FROM growth"""
+
+GROWTH_DIVERGENCE_REPORT_SQL = f"WITH {_N}, {common.growth_sql('v', 'mid')} {_PERCENT_TABLE_SQL}"
+
+BUCKET_FILTERED_GROWTH_SQL = (
+    f"WITH {_N}, {common.growth_sql('v', 'mid')} {_PERCENT_TABLE_SQL} "
+    "WHERE bucket IN ('Debt ↑ | Pop ↓/flat')"
+)
+
+BUCKET_COUNTS_SQL = f"""WITH {_N}, {common.growth_sql('v', 'mid')},
+counts AS (SELECT bucket, count(*) AS count FROM growth GROUP BY bucket)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, bucket) AS INTEGER) AS position, bucket, count
+FROM counts"""
+
+RANK_BY_DEBT_CAGR_SQL = f"""WITH {_N}, {common.growth_sql('v', 'mid')}
+SELECT row_number() OVER (ORDER BY debt_cagr DESC NULLS LAST, cbsa) AS position, cbsa, bucket, debt_cagr
+FROM growth"""
+
+RANK_BY_POP_CAGR_SQL = f"""WITH {_N}, {common.growth_sql('v', 'mid')}
+SELECT row_number() OVER (ORDER BY pop_cagr DESC NULLS LAST, cbsa) AS position, cbsa, bucket, pop_cagr
+FROM growth"""
+
+SERIES_ENDPOINTS_SQL = f"""WITH {_N},
+rows AS (SELECT *, year * 10 + qtr AS _t FROM v WHERE cbsa IS NOT NULL AND mid IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cbsa ORDER BY _t, row_id) AS _rs,
+            row_number() OVER (PARTITION BY cbsa ORDER BY _t DESC, row_id DESC) AS _re,
+            count(*) OVER (PARTITION BY cbsa) AS observations
+  FROM rows
+)
+SELECT s.cbsa, s.row_id AS start_row_id, e.row_id AS end_row_id,
+       s.period AS start_period, e.period AS end_period,
+       s.mid AS debt_start, e.mid AS debt_end,
+       (e.year + (e.qtr - 1) / 4.0) - (s.year + (s.qtr - 1) / 4.0) AS debt_years,
+       s.observations
+FROM ranked s JOIN ranked e ON s.cbsa = e.cbsa AND s._rs = 1 AND e._re = 1"""
+
+POPULATION_GROWTH_SQL = f"""WITH {_N}, {common.growth_sql('v', 'mid')}
+SELECT cbsa, pop_2020, pop_2022, pop_cagr FROM growth"""
+
+GROWTH_POINTS_SQL = f"""WITH {_N}, {common.growth_sql('v', 'mid')}
+SELECT cbsa, CBSA_NAME, bucket, debt_cagr * 100 AS debt_cagr_pct, pop_cagr * 100 AS pop_cagr_pct,
+       gap_debt_minus_pop * 100 AS gap_pp
+FROM growth WHERE debt_cagr IS NOT NULL AND pop_cagr IS NOT NULL"""
+
+FOCUS_ENTITY_SQL = f"""WITH {_N}, {common.growth_sql('v', 'mid')},
+points AS (
+  SELECT cbsa, CBSA_NAME, bucket, debt_cagr * 100 AS debt_cagr_pct, pop_cagr * 100 AS pop_cagr_pct,
+         gap_debt_minus_pop * 100 AS gap_pp
+  FROM growth WHERE debt_cagr IS NOT NULL AND pop_cagr IS NOT NULL
+),
+chosen AS (
+  SELECT CBSA_NAME FROM points GROUP BY CBSA_NAME ORDER BY count(*) DESC, CBSA_NAME LIMIT 1
+)
+SELECT p.*, p.cbsa = min(p.cbsa) OVER () AS highlighted
+FROM points p JOIN chosen c ON p.CBSA_NAME = c.CBSA_NAME"""
+
+GROWTH_IN_WINDOW_SQL = f"""WITH {_N}, w AS (SELECT * FROM v WHERE year BETWEEN 2020 AND 2022),
+{common.growth_sql('w', 'mid')} SELECT {_G} FROM growth"""
+
+GROWTH_QUARTER_SUBSET_SQL = f"""WITH {_N}, w AS (SELECT * FROM v WHERE qtr = 4),
+{common.growth_sql('w', 'mid')} SELECT {_G} FROM growth"""
+
+GROWTH_FOR_STATE_SQL = f"""WITH {_N}, w AS (SELECT * FROM v WHERE STATE = 'BA'),
+{common.growth_sql('w', 'mid')} SELECT {_G} FROM growth"""
+
+RANGE_GROWTH_SPREAD_SQL = f"""WITH {_N}, {common.growth_sql('v', 'low', 'gl')}, {common.growth_sql('v', 'high', 'gh')}
+SELECT coalesce(gl.cbsa, gh.cbsa) AS cbsa, gl.debt_cagr AS low_cagr, gh.debt_cagr AS high_cagr,
+       gh.debt_cagr - gl.debt_cagr AS spread
+FROM gl FULL OUTER JOIN gh ON gl.cbsa = gh.cbsa"""

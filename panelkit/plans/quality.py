@@ -45,3 +45,73 @@ def names_with_several_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span and missing quarters of every area's series."""
     return quality.series_coverage(common.view(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the reports above.
+_N = common.NORMALIZED_PANEL_SQL
+
+QUARANTINE_UNUSABLE_ROWS_SQL = f"""WITH {_N},
+reasoned AS (
+  SELECT row_id,
+         CASE WHEN cbsa IS NULL THEN 'no_key'
+              WHEN year IS NULL OR qtr IS NULL THEN 'no_period'
+              WHEN low IS NULL AND high IS NULL THEN 'no_bounds' END AS reason
+  FROM n
+)
+SELECT r.row_id, r.reason, p.cbsa AS raw_cbsa, p.year AS raw_year, p.qtr AS raw_qtr
+FROM reasoned r JOIN debt_panel p ON r.row_id = p.row_id
+WHERE r.reason IS NOT NULL"""
+
+PANEL_VALIDATION_SUMMARY_SQL = f"""WITH {_N},
+checked AS (
+  SELECT n.*, p.cbsa AS raw_cbsa FROM n JOIN debt_panel p ON n.row_id = p.row_id
+),
+repeated AS (
+  SELECT coalesce(sum(c), 0) AS rows FROM (
+    SELECT count(*) AS c FROM n
+    WHERE cbsa IS NOT NULL AND year IS NOT NULL AND qtr IS NOT NULL
+    GROUP BY cbsa, year, qtr HAVING count(*) > 1
+  )
+)
+SELECT 'missing_key' AS "check", count(*) FILTER (WHERE raw_cbsa IS NULL) AS rows FROM checked
+UNION ALL SELECT 'bad_key', count(*) FILTER (WHERE raw_cbsa IS NOT NULL AND cbsa IS NULL) FROM checked
+UNION ALL SELECT 'bad_year', count(*) FILTER (WHERE year IS NULL) FROM checked
+UNION ALL SELECT 'bad_qtr', count(*) FILTER (WHERE qtr IS NULL) FROM checked
+UNION ALL SELECT 'no_bounds', count(*) FILTER (WHERE low IS NULL AND high IS NULL) FROM checked
+UNION ALL SELECT 'one_bound', count(*) FILTER (WHERE (low IS NULL) <> (high IS NULL)) FROM checked
+UNION ALL SELECT 'low_above_high', count(*) FILTER (WHERE low > high) FROM checked
+UNION ALL SELECT 'nonfinite_bound', count(*) FILTER (WHERE isinf(low) OR isinf(high)) FROM checked
+UNION ALL SELECT 'no_comma_name', count(*) FILTER (WHERE NAME IS NOT NULL AND strpos(NAME, ',') = 0)
+  FROM checked
+UNION ALL SELECT 'duplicate_period', CAST(rows AS BIGINT) FROM repeated"""
+
+DUPLICATE_PERIODS_SQL = f"""WITH {_N}
+SELECT cbsa, year, qtr, count(*) AS rows, list_sort(list(row_id)) AS row_ids,
+       min(mid) AS mid_min, max(mid) AS mid_max, (list(mid ORDER BY row_id))[1] AS first_mid
+FROM v WHERE cbsa IS NOT NULL
+GROUP BY cbsa, year, qtr HAVING count(*) >= 2"""
+
+KEYS_WITH_SEVERAL_NAMES_SQL = f"""WITH {_N},
+named AS (SELECT cbsa, {common.NAME_SQL} AS name FROM v WHERE cbsa IS NOT NULL)
+SELECT cbsa, list_sort(list(DISTINCT name)) AS names, count(*) AS rows
+FROM named GROUP BY cbsa HAVING count(DISTINCT name) >= 2"""
+
+NAMES_WITH_SEVERAL_KEYS_SQL = f"""WITH {_N},
+named AS (SELECT cbsa, {common.NAME_SQL} AS name FROM v WHERE cbsa IS NOT NULL)
+SELECT name, list_sort(list(DISTINCT cbsa)) AS keys
+FROM named GROUP BY name HAVING count(DISTINCT cbsa) >= 2"""
+
+SERIES_COVERAGE_SQL = f"""WITH {_N},
+rows AS (SELECT *, year * 4 + qtr AS q FROM v WHERE cbsa IS NOT NULL AND mid IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cbsa ORDER BY q, year, qtr) AS _rf,
+            row_number() OVER (PARTITION BY cbsa ORDER BY q DESC, year DESC, qtr DESC) AS _rl
+  FROM rows
+),
+stats AS (
+  SELECT cbsa, count(DISTINCT (year, qtr)) AS observed, max(q) - min(q) + 1 AS span
+  FROM rows GROUP BY cbsa
+)
+SELECT s.cbsa, f.period AS first_period, l.period AS last_period, s.observed, s.span,
+       s.span - s.observed AS missing
+FROM stats s JOIN ranked f ON f.cbsa = s.cbsa AND f._rf = 1 JOIN ranked l ON l.cbsa = s.cbsa AND l._rl = 1"""

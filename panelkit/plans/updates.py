@@ -84,3 +84,107 @@ def population_refreshed_growth(spark: SparkSession, data_dir: str) -> DataFrame
     """The growth table with population growth from the newest estimates."""
     view = default_view(common.panel(spark, data_dir))
     return population.refreshed_growth(view, common.estimates(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the reports above.
+_N = common.NORMALIZED_PANEL_SQL
+_MERGED_COLUMNS = "row_id, update_id, cbsa, year, qtr, low, high, mid"
+
+DEDUPE_UPDATE_FEED_SQL = """
+SELECT update_id, cbsa, year, qtr, low, high, op, reported_at, received_at
+FROM debt_updates QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1"""
+
+LATEST_UPDATE_PER_PERIOD_SQL = f"WITH {common.winners_sql()} SELECT * FROM winners"
+
+PANEL_UPSERT_UPDATES_SQL = f"""WITH {_N}, {common.winners_sql()}, {common.merged_sql()}
+SELECT {_MERGED_COLUMNS} FROM merged"""
+
+PANEL_AS_OF_SQL = f"""WITH {_N}, {common.winners_sql('2023-01-01 00:00:00+00')}, {common.merged_sql()}
+SELECT {_MERGED_COLUMNS} FROM merged"""
+
+REVISION_IMPACT_SQL = f"""WITH {_N}, {common.winners_sql()},
+first_rows AS (
+  SELECT cbsa, year, qtr, (list(mid ORDER BY row_id))[1] AS panel_mid
+  FROM n WHERE cbsa IS NOT NULL AND year IS NOT NULL AND qtr IS NOT NULL
+  GROUP BY cbsa, year, qtr
+),
+impact AS (
+  SELECT w.cbsa, w.year, w.qtr, w.op, f.panel_mid,
+         CASE WHEN w.op <> 'delete' THEN
+           CASE WHEN w.low IS NOT NULL AND w.high IS NOT NULL THEN (w.low + w.high) / 2
+                ELSE coalesce(w.low, w.high) END
+         END AS update_mid
+  FROM winners w JOIN first_rows f ON w.cbsa = f.cbsa AND w.year = f.year AND w.qtr = f.qtr
+)
+SELECT *, update_mid - panel_mid AS change FROM impact"""
+
+GROWTH_AFTER_UPDATES_SQL = f"""WITH {_N}, {common.winners_sql()}, {common.merged_sql()},
+rows AS (
+  SELECT *, year * 10 + qtr AS _t FROM merged
+  WHERE cbsa IS NOT NULL AND year IS NOT NULL AND qtr IS NOT NULL AND mid IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cbsa ORDER BY _t, row_id NULLS LAST) AS _rs,
+            row_number() OVER (PARTITION BY cbsa ORDER BY _t DESC, row_id DESC NULLS FIRST) AS _re,
+            row_number() OVER (PARTITION BY cbsa ORDER BY row_id IS NULL, _t, row_id) AS _src
+  FROM rows
+),
+ends AS (
+  SELECT s.cbsa, s.mid AS debt_start, e.mid AS debt_end,
+         (e.year + (e.qtr - 1) / 4.0) - (s.year + (s.qtr - 1) / 4.0) AS debt_years,
+         CASE WHEN o.row_id IS NOT NULL THEN
+           coalesce(o.COUNTY, '<NA>') || ', ' || coalesce(o.STATE, '<NA>') END AS CBSA_NAME,
+         CASE WHEN o.row_id IS NOT NULL THEN o.POPESTIMATE2020 END AS pop_2020,
+         CASE WHEN o.row_id IS NOT NULL THEN o.POPESTIMATE2022 END AS pop_2022
+  FROM ranked s
+  JOIN ranked e ON e.cbsa = s.cbsa AND e._re = 1
+  JOIN ranked o ON o.cbsa = s.cbsa AND o._src = 1
+  WHERE s._rs = 1
+),
+rates AS (
+  SELECT *, {common.cagr_sql('debt_start', 'debt_end', 'debt_years')} AS debt_cagr,
+            {common.cagr_sql('pop_2020', 'pop_2022', '2.0')} AS pop_cagr
+  FROM ends
+)
+SELECT CBSA_NAME, cbsa, debt_start, debt_end, debt_years, debt_cagr, pop_2020, pop_2022, pop_cagr,
+       {common.bucket_sql('debt_cagr', 'pop_cagr')} AS bucket, debt_cagr - pop_cagr AS gap_debt_minus_pop
+FROM rates"""
+
+_NEWEST_SQL = """
+newest AS (
+  SELECT cbsa, vintage, CAST(POPESTIMATE2020 AS DOUBLE) AS p20, CAST(POPESTIMATE2021 AS DOUBLE) AS p21,
+         CAST(POPESTIMATE2022 AS DOUBLE) AS p22
+  FROM population_estimates
+  QUALIFY row_number() OVER (PARTITION BY cbsa ORDER BY vintage DESC) = 1
+)"""
+
+REFRESH_POPULATION_ESTIMATES_SQL = f"""WITH {_N}, {_NEWEST_SQL}
+SELECT n.row_id, n.cbsa, s.vintage,
+       coalesce(s.p20, n.POPESTIMATE2020) AS POPESTIMATE2020,
+       coalesce(s.p21, n.POPESTIMATE2021) AS POPESTIMATE2021,
+       coalesce(s.p22, n.POPESTIMATE2022) AS POPESTIMATE2022
+FROM n LEFT JOIN newest s ON n.cbsa = s.cbsa"""
+
+POPULATION_VINTAGE_CONFLICTS_SQL = """
+WITH est AS (SELECT DISTINCT * FROM population_estimates),
+old AS (SELECT * FROM est WHERE vintage = 2022),
+new AS (SELECT * FROM est WHERE vintage = 2023),
+pairs AS (
+  SELECT o.cbsa, 2020 AS year, o.POPESTIMATE2020 AS v2022, w.POPESTIMATE2020 AS v2023
+  FROM old o JOIN new w ON o.cbsa = w.cbsa
+  UNION ALL
+  SELECT o.cbsa, 2021, o.POPESTIMATE2021, w.POPESTIMATE2021 FROM old o JOIN new w ON o.cbsa = w.cbsa
+  UNION ALL
+  SELECT o.cbsa, 2022, o.POPESTIMATE2022, w.POPESTIMATE2022 FROM old o JOIN new w ON o.cbsa = w.cbsa
+)
+SELECT cbsa, CAST(year AS BIGINT) AS year, v2022, v2023, v2023 - v2022 AS change
+FROM pairs WHERE v2022 IS NOT NULL AND v2023 IS NOT NULL AND v2022 <> v2023"""
+
+POPULATION_REFRESHED_GROWTH_SQL = f"""WITH {_N}, {_NEWEST_SQL},
+rv AS (
+  SELECT v.* REPLACE (coalesce(s.p20, v.POPESTIMATE2020) AS POPESTIMATE2020,
+                      coalesce(s.p22, v.POPESTIMATE2022) AS POPESTIMATE2022)
+  FROM v LEFT JOIN newest s ON v.cbsa = s.cbsa
+),
+{common.growth_sql('rv', 'mid')}
+SELECT {common.GROWTH_SELECT_SQL} FROM growth"""
