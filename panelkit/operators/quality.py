@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import entity_name, quarter_number
-from panelkit.sources.panel import normalize_panel
+from panelkit.sources.panel import RAW_TEXT
 
 # Reasons a row can never be used, in the order they are tested.
 QUARANTINE_REASONS = ("no_key", "no_period", "no_bounds")
@@ -35,28 +35,14 @@ def quarantine_reason():
     )
 
 
-def with_raw_text(raw: DataFrame) -> DataFrame:
-    """The delivery plus untouched copies of its code, year and quarter text."""
-    return raw.withColumns(
-        {
-            "raw_cbsa": F.col("cbsa").cast("string"),
-            "raw_year": F.col("year").cast("string"),
-            "raw_qtr": F.col("qtr").cast("string"),
-        }
-    )
-
-
-RAW_TEXT = ("raw_cbsa", "raw_year", "raw_qtr")
-
-
-def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean panel rows, quarantined rows) from one normalisation of the delivery.
+def split_usable(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean panel rows, quarantined rows) of a normalised delivery with raw text.
 
-    A row is quarantined without a key, else without a full period, else
-    without any bound; it keeps its raw code, year and quarter text.  Every
-    row id lands in exactly one of the two outputs.
+    Expects the normalised panel plus the `raw_cbsa`, `raw_year` and `raw_qtr`
+    text (see `sources.panel.stored_delivery`).  A row is quarantined without
+    a key, else without a full period, else without any bound; it keeps its
+    raw text.  Every row id lands in exactly one of the two outputs.
     """
-    normalized = normalize_panel(with_raw_text(raw), keep=RAW_TEXT)
     reasoned = normalized.withColumn("reason", quarantine_reason())
     clean = reasoned.where(F.col("reason").isNull()).drop("reason", *RAW_TEXT)
     quarantined = reasoned.where(F.col("reason").isNotNull()).select(
@@ -65,15 +51,15 @@ def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def validation_summary(raw: DataFrame) -> DataFrame:
+def validation_summary(n: DataFrame) -> DataFrame:
     """Rows failing each of the ten checks; every check is present, 0 when none fail.
 
-    The per-row checks are one aggregate over one scan.  Repeated periods
-    need a count per (code, year, quarter), which partial aggregation keeps
-    small before its exchange.  The two single-row results are unpivoted and
+    Expects the normalised panel plus the raw code text (`raw_cbsa`).  The
+    per-row checks are one aggregate over one scan.  Repeated periods need a
+    count per (code, year, quarter), which partial aggregation keeps small
+    before its exchange.  The two single-row results are unpivoted and
     stacked, with no join.
     """
-    n = normalize_panel(with_raw_text(raw), keep=RAW_TEXT)
     low, high = F.col("low"), F.col("high")
     inf = F.lit(float("inf"))
 

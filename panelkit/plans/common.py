@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators.filters import default_view
-from panelkit.sources import load_panel, read_delivery, read_population_estimates, read_updates
+from panelkit.sources import read_delivery, read_population_estimates, read_updates
+from panelkit.sources.panel import stored_delivery, stored_panel
 
 PANEL_TABLE = "debt_panel"
 UPDATES_TABLE = "debt_updates"
@@ -29,9 +30,14 @@ def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivery(spark, table_path(data_dir, PANEL_TABLE))
 
 
+def panel_with_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised panel plus the delivered code, year and quarter text."""
+    return stored_delivery(spark, table_path(data_dir, PANEL_TABLE))
+
+
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalised panel (every delivered row, typed)."""
-    return load_panel(spark, table_path(data_dir, PANEL_TABLE))
+    """The normalised panel (every delivered row, typed), stored once per delivery."""
+    return stored_panel(spark, table_path(data_dir, PANEL_TABLE))
 
 
 def view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import filters, reports
 from panelkit.plans import common
-from panelkit.sources import fresh_dir, store_table, write_csv
+from panelkit.sources import fresh_dir, write_csv
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the delivered panel and store it as a typed Parquet table.
 
-    Fails naming every missing required column before anything is read.
-    Returns the stored table.
+    Fails naming every missing required column before anything is written.
+    Returns the stored table, which every other report of the delivery reads.
     """
-    return store_table(spark, common.panel(spark, data_dir), "panel")
+    return common.panel(spark, data_dir)
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def quarantine_unusable_rows(spark: SparkSession, data_dir: str, out: str | None
     Both tables come from one normalisation; they are written under
     `out/clean` and `out/quarantine`.
     """
-    clean, quarantined = quality.split_usable(common.raw_panel(spark, data_dir))
+    clean, quarantined = quality.split_usable(common.panel_with_raw_text(spark, data_dir))
     target = out or fresh_dir(spark, "quarantine")
     write_table(clean, f"{target}/clean")
     stored = write_table(quarantined, f"{target}/quarantine")
@@ -24,7 +24,7 @@ def quarantine_unusable_rows(spark: SparkSession, data_dir: str, out: str | None
 
 def panel_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing each data-quality check."""
-    return quality.validation_summary(common.raw_panel(spark, data_dir))
+    return quality.validation_summary(common.panel_with_raw_text(spark, data_dir))
 
 
 def duplicate_periods(spark: SparkSession, data_dir: str) -> DataFrame:

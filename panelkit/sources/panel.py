@@ -153,3 +153,42 @@ def load_panel(
 ) -> DataFrame:
     """Read a delivery and return the normalised panel (lazily)."""
     return normalize_panel(read_delivery(spark, path, fmt), key_width)
+
+
+# Untouched copies of the delivered code, year and quarter text.
+RAW_TEXT = ("raw_cbsa", "raw_year", "raw_qtr")
+
+
+def with_raw_text(raw: DataFrame) -> DataFrame:
+    """The delivery plus untouched copies of its code, year and quarter text."""
+    return raw.withColumns(
+        {
+            "raw_cbsa": F.col("cbsa").cast("string"),
+            "raw_year": F.col("year").cast("string"),
+            "raw_qtr": F.col("qtr").cast("string"),
+        }
+    )
+
+
+def stored_delivery(
+    spark: SparkSession, path: str, fmt: str = "parquet", key_width: int = 5
+) -> DataFrame:
+    """The normalised panel plus the raw code, year and quarter text, stored once per delivery.
+
+    Missing columns fail before anything is written.  A changed delivery gets
+    a new stored table; an unchanged one is reused.
+    """
+    from panelkit.sources.snapshots import fingerprint, materialized
+
+    raw = read_delivery(spark, path, fmt)
+    check_columns(raw.columns)
+    key = f"{fingerprint(raw)}-w{key_width}"
+    normalized = normalize_panel(with_raw_text(raw), key_width, keep=RAW_TEXT)
+    return materialized(spark, "normalized_panel", key, normalized, ["cbsa", "row_id"])
+
+
+def stored_panel(
+    spark: SparkSession, path: str, fmt: str = "parquet", key_width: int = 5
+) -> DataFrame:
+    """The normalised panel of a delivery, read from its stored table."""
+    return stored_delivery(spark, path, fmt, key_width).drop(*RAW_TEXT)
