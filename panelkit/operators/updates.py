@@ -65,13 +65,15 @@ def apply_updates(panel: DataFrame, winners: DataFrame, carry: Sequence[str] = (
     adds one row with its bounds, a recomputed midpoint, a null row id and its
     update id, and a 'delete' adds nothing.  Periods new to the panel are added
     the same way.  Other rows, including rows without a key or period, stay
-    unchanged with a null update id.  `carry` names further panel columns to
+    unchanged with a null update id (or the id they already carry, when the
+    panel is itself a merged panel).  `carry` names further panel columns to
     keep (null on added rows).
     """
     keys = list(PERIOD_KEY)
+    previous_id = F.col("update_id") if "update_id" in panel.columns else F.lit(None).cast("bigint")
     kept = panel.join(winners.select(*keys), keys, "left_anti").select(
         "row_id",
-        F.lit(None).cast("bigint").alias("update_id"),
+        previous_id.alias("update_id"),
         *keys,
         "low",
         "high",

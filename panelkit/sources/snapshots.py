@@ -88,3 +88,68 @@ def materialized(
         _mark_completed(spark, folder)
         done = folder
     return spark.read.schema(build.schema).parquet(done)
+
+
+def _version_of(folder: str) -> int | None:
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    if not name.startswith("v="):
+        return None
+    try:
+        return int(name[2:])
+    except ValueError:
+        return None
+
+
+def commit_version(spark: SparkSession, root: str, version: int, df: DataFrame) -> str:
+    """Write `df` as version `version` of the table at `root` and mark it complete.
+
+    A version written again (a replayed micro-batch) lands in a new attempt
+    folder; readers take the first complete attempt, so nothing is removed.
+    """
+    folder = f"{root}/v={version:012d}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    _mark_completed(spark, folder)
+    return folder
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, folder) of the newest completed version under `root`, if any."""
+    hroot, fs = _hadoop_path(spark, root)
+    if not fs.exists(hroot):
+        return None
+    folders = [str(s.getPath().toString()) for s in fs.listStatus(hroot) if s.isDirectory()]
+    numbered = sorted(((_version_of(f), f) for f in folders if _version_of(f) is not None), reverse=True)
+    for version, folder in numbered:
+        done = _completed(spark, folder)
+        if done is not None:
+            return version, done
+    return None
+
+
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly `path`, so a file source can stream a single file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """The first completed attempt folder of every version under `root`, in version order."""
+    hroot, fs = _hadoop_path(spark, root)
+    if not fs.exists(hroot):
+        return []
+    folders = [str(s.getPath().toString()) for s in fs.listStatus(hroot) if s.isDirectory()]
+    numbered = sorted((_version_of(f), f) for f in folders if _version_of(f) is not None)
+    done = [_completed(spark, folder) for _, folder in numbered]
+    return [d for d in done if d is not None]
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return _completed(spark, f"{root}/v={version:012d}") is not None
+
+
+def read_versions(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All completed versions under `root` as one table (an append-only log of batches)."""
+    folders = committed_versions(spark, root)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
