@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelkit.operators.filters import default_view
-from panelkit.operators.growth import endpoints, growth_from_endpoints
+from panelkit.operators.growth import GROWTH_COLUMNS, endpoints, growth_from_endpoints
 from panelkit.sources.panel import REQUIRED_COLUMNS, ROW_ID, check_columns, normalize_panel
 from panelkit.sources.snapshots import commit_version, latest_version
 from panelkit.streaming.ingest import delivery_schema
@@ -53,7 +53,7 @@ def growth_stream(
             else:
                 previous = spark.read.schema(changed.schema).parquet(found[1])
                 current = previous.join(changed.select("cbsa"), "cbsa", "left_anti").unionByName(changed)
-            commit_version(spark, root, batch_id, current)
+            commit_version(spark, root, batch_id, current.select(*GROWTH_COLUMNS))
         finally:
             changed.unpersist()
 
