@@ -182,7 +182,7 @@ def stored_delivery(
 
     raw = read_delivery(spark, path, fmt)
     check_columns(raw.columns)
-    key = f"{fingerprint(raw)}-w{key_width}"
+    key = f"{fingerprint(spark, raw)}-w{key_width}"
     normalized = normalize_panel(with_raw_text(raw), key_width, keep=RAW_TEXT)
     return materialized(spark, "normalized_panel", key, normalized, ["cbsa", "row_id"])
 

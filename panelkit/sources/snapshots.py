@@ -7,7 +7,7 @@ and read back as typed Parquet, where filters reach the scan and columns are
 pruned.
 
 A delivery is identified by the path, size and modification time of each of
-its files (read from the file source's `_metadata` column), so a changed or
+its files (from the file index and a directory listing), so a changed or
 re-delivered file produces a new table instead of a stale one.  Each writer
 uses its own folder and marks it complete only after the write succeeded;
 readers take a completed folder, so a failed or concurrent write is never
@@ -20,7 +20,6 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelkit.sources.store import shared_dir
 
@@ -51,18 +50,27 @@ def _mark_completed(spark: SparkSession, folder: str) -> None:
     fs.create(marker, False).close()
 
 
-def fingerprint(source: DataFrame) -> str:
+def fingerprint(spark: SparkSession, source: DataFrame) -> str:
     """A digest of the files behind a file-source DataFrame (path, size, modification time).
 
-    One row per file reaches the Spark driver, which is bounded by the file count.
+    The file list comes from the source's file index (`inputFiles`) and the
+    sizes and times from one directory listing per parent folder on the
+    Spark driver, so no job runs and the cost follows the number of folders.
     """
-    files = source.select(
-        F.col("_metadata.file_path").alias("p"),
-        F.col("_metadata.file_size").alias("s"),
-        F.col("_metadata.file_modification_time").cast("long").alias("m"),
-    ).distinct()
-    listing = sorted((r.p, r.s, r.m) for r in files.collect())
-    return hashlib.sha256(repr(listing).encode("utf-8")).hexdigest()[:32]
+    jvm = spark.sparkContext._jvm
+    files = {str(jvm.org.apache.hadoop.fs.Path(f).toString()) for f in source.inputFiles()}
+    parents = sorted({str(jvm.org.apache.hadoop.fs.Path(f).getParent().toString()) for f in files})
+    listing = []
+    for parent in parents:
+        hpath, fs = _hadoop_path(spark, parent)
+        for status in fs.listStatus(hpath):
+            name = str(status.getPath().toString())
+            if name in files:
+                listing.append((name, int(status.getLen()), int(status.getModificationTime())))
+    if len(listing) != len(files):
+        missing = files - {name for name, _, _ in listing}
+        raise FileNotFoundError(f"input files vanished while listing: {sorted(missing)[:5]}")
+    return hashlib.sha256(repr(sorted(listing)).encode("utf-8")).hexdigest()[:32]
 
 
 def materialized(
