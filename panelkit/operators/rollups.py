@@ -153,3 +153,15 @@ def approx_state_median_mid(view: DataFrame, accuracy: int = 10000) -> DataFrame
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("mid", 0.5, accuracy).alias("median_mid"),
     )
+
+
+def quarter_rollup(view: DataFrame) -> DataFrame:
+    """Per (year, qtr) across the whole panel: rows, areas, states, mean finite midpoint, extreme bounds."""
+    return view.groupBy("year", "qtr").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("cbsa").alias("areas"),
+        F.count_distinct("STATE").alias("states"),
+        F.avg(F.when(finite("mid"), F.col("mid"))).alias("mid_mean"),
+        F.min("low").alias("low_min"),
+        F.max("high").alias("high_max"),
+    )

@@ -164,3 +164,34 @@ def growth_after_updates(panel: DataFrame, winners: DataFrame) -> DataFrame:
         growth_bucket("debt_cagr", "pop_cagr").alias("bucket"),
         growth_gap("debt_cagr", "pop_cagr").alias("gap_debt_minus_pop"),
     )
+
+
+def revision_history(updates: DataFrame) -> DataFrame:
+    """Per normalised area-quarter of the feed: how often and how it was revised.
+
+    `messages` counts distinct messages, `distinct_values` distinct (low, high)
+    pairs issued, and `arrival_order_agrees` tells whether the message that
+    arrived last is also the winner (the last issued), i.e. whether processing
+    in arrival order would have given the same value.  One grouped
+    aggregation; copies do not change any of the results.
+    """
+    keyed = updates.withColumn("cbsa", normalize_key("cbsa")).where(F.col("cbsa").isNotNull())
+    low, high = nan_to_null("low"), nan_to_null("high")
+    per_period = keyed.groupBy(*PERIOD_KEY).agg(
+        F.count_distinct("update_id").alias("messages"),
+        F.count_distinct(F.struct(low.alias("low"), high.alias("high"))).alias("distinct_values"),
+        F.min("reported_at").alias("first_reported"),
+        F.max("reported_at").alias("last_reported"),
+        F.max(F.struct("reported_at", "update_id", "op")).alias("_winner"),
+        F.max(F.struct("received_at", "update_id")).alias("_arrived_last"),
+    )
+    return per_period.select(
+        *PERIOD_KEY,
+        F.col("messages").cast("bigint"),
+        F.col("distinct_values").cast("bigint"),
+        "first_reported",
+        "last_reported",
+        F.col("_winner.update_id").alias("winner_update_id"),
+        F.col("_winner.op").alias("winner_op"),
+        (F.col("_arrived_last.update_id") == F.col("_winner.update_id")).alias("arrival_order_agrees"),
+    )

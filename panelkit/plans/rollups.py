@@ -42,6 +42,11 @@ def state_divergence_leaders(spark: SparkSession, data_dir: str, k: int = 5) ->
     return rollups.state_divergence_leaders(_growth_with_attributes(spark, data_dir), k)
 
 
+def quarter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, areas, states, mean midpoint and extreme bounds per quarter across the panel."""
+    return rollups.quarter_rollup(common.view(spark, data_dir))
+
+
 def approx_distinct_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct areas per state."""
     return rollups.approx_distinct_areas(common.view(spark, data_dir))
@@ -94,3 +99,8 @@ ranked AS (
 )
 SELECT state, CAST(position AS INTEGER) AS position, cbsa, gap_debt_minus_pop
 FROM ranked WHERE position <= 5"""
+
+QUARTER_ROLLUP_SQL = f"""WITH {_N}
+SELECT year, qtr, count(*) AS rows, count(DISTINCT cbsa) AS areas, count(DISTINCT STATE) AS states,
+       avg(mid) FILTER (WHERE isfinite(mid)) AS mid_mean, min(low) AS low_min, max(high) AS high_max
+FROM v GROUP BY year, qtr"""

@@ -25,6 +25,11 @@ def latest_update_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.latest_updates(common.updates(spark, data_dir))
 
 
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area-quarter of the feed: messages, distinct values, and whether arrival order agrees."""
+    return updates.revision_history(common.updates(spark, data_dir))
+
+
 def _merged(spark: SparkSession, data_dir: str, received_by=None) -> DataFrame:
     winners = updates.latest_updates(common.updates(spark, data_dir), received_by)
     return updates.apply_updates(common.panel(spark, data_dir), winners)
@@ -188,3 +193,23 @@ rv AS (
 ),
 {common.growth_sql('rv', 'mid')}
 SELECT {common.GROWTH_SELECT_SQL} FROM growth"""
+
+REVISION_HISTORY_SQL = f"""WITH feed AS (
+  SELECT *, {common.key_sql('cbsa')} AS _key,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS _low,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS _high
+  FROM debt_updates
+),
+keyed AS (SELECT * FROM feed WHERE _key IS NOT NULL),
+stats AS (
+  SELECT _key AS cbsa, year, qtr, count(DISTINCT update_id) AS messages,
+         count(DISTINCT (_low, _high)) AS distinct_values,
+         min(reported_at) AS first_reported, max(reported_at) AS last_reported,
+         arg_max(update_id, (reported_at, update_id)) AS winner_update_id,
+         arg_max(op, (reported_at, update_id)) AS winner_op,
+         arg_max(update_id, (received_at, update_id)) AS arrived_last
+  FROM keyed GROUP BY _key, year, qtr
+)
+SELECT cbsa, year, qtr, messages, distinct_values, first_reported, last_reported,
+       winner_update_id, winner_op, arrived_last = winner_update_id AS arrival_order_agrees
+FROM stats"""

@@ -175,14 +175,15 @@ def stored_delivery(
 ) -> DataFrame:
     """The normalised panel plus the raw code, year and quarter text, stored once per delivery.
 
-    Missing columns fail before anything is written.  A changed delivery gets
-    a new stored table; an unchanged one is reused.
+    Missing columns fail before anything is written.  A changed delivery (or
+    a new library version) gets a new stored table; an unchanged one is reused.
     """
+    from panelkit import __version__
     from panelkit.sources.snapshots import fingerprint, materialized
 
     raw = read_delivery(spark, path, fmt)
     check_columns(raw.columns)
-    key = f"{fingerprint(spark, raw)}-w{key_width}"
+    key = f"{fingerprint(spark, raw)}-w{key_width}-v{__version__}"
     normalized = normalize_panel(with_raw_text(raw), key_width, keep=RAW_TEXT)
     return materialized(spark, "normalized_panel", key, normalized, ["cbsa", "row_id"])
 
