@@ -183,9 +183,10 @@ def stored_delivery(
 
     raw = read_delivery(spark, path, fmt)
     check_columns(raw.columns)
-    key = f"{fingerprint(spark, raw)}-w{key_width}-v{__version__}"
+    digest, size = fingerprint(spark, raw)
+    key = f"{digest}-w{key_width}-v{__version__}"
     normalized = normalize_panel(with_raw_text(raw), key_width, keep=RAW_TEXT)
-    return materialized(spark, "normalized_panel", key, normalized, ["cbsa", "row_id"])
+    return materialized(spark, "normalized_panel", key, normalized, ["cbsa", "row_id"], size)
 
 
 def stored_panel(

@@ -50,8 +50,10 @@ def _mark_completed(spark: SparkSession, folder: str) -> None:
     fs.create(marker, False).close()
 
 
-def fingerprint(spark: SparkSession, source: DataFrame) -> str:
-    """A digest of the files behind a file-source DataFrame (path, size, modification time).
+def fingerprint(spark: SparkSession, source: DataFrame) -> tuple[str, int]:
+    """(digest, total bytes) of the files behind a file-source DataFrame.
+
+    The digest covers every file's path, size and modification time.
 
     The file list comes from the source's file index (`inputFiles`) and the
     sizes and times from one directory listing per parent folder on the
@@ -70,7 +72,12 @@ def fingerprint(spark: SparkSession, source: DataFrame) -> str:
     if len(listing) != len(files):
         missing = files - {name for name, _, _ in listing}
         raise FileNotFoundError(f"input files vanished while listing: {sorted(missing)[:5]}")
-    return hashlib.sha256(repr(sorted(listing)).encode("utf-8")).hexdigest()[:32]
+    digest = hashlib.sha256(repr(sorted(listing)).encode("utf-8")).hexdigest()[:32]
+    return digest, sum(size for _, size, _ in listing)
+
+
+# Aim for stored files of about this many bytes of input.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def materialized(
@@ -79,18 +86,26 @@ def materialized(
     key: str,
     build: DataFrame,
     cluster_by: list[str],
+    source_bytes: int | None = None,
 ) -> DataFrame:
     """Return the stored copy of `build` for `key`, writing it first if there is none.
 
     The rows are range-partitioned on `cluster_by` before writing, which keeps
     file sizes even when one value of the leading column is very frequent and
-    clusters each value's rows together for data skipping.
+    clusters each value's rows together for data skipping.  The file count
+    follows the input size (`source_bytes`, about 128 MB per file) with the
+    cluster's default parallelism as the floor, so small deliveries still
+    scan in parallel.
     """
     root = f"{shared_dir(spark)}/panelkit/{name}/{key}"
     done = _completed(spark, root)
     if done is None:
         folder = f"{root}/{uuid.uuid4().hex}"
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        floor = spark.sparkContext.defaultParallelism
+        if source_bytes is None:
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        else:
+            partitions = max(floor, -(-int(source_bytes) // TARGET_FILE_BYTES))
         layout = build.repartitionByRange(partitions, *cluster_by).sortWithinPartitions(*cluster_by)
         layout.write.mode("errorifexists").parquet(folder)
         _mark_completed(spark, folder)
