@@ -5,6 +5,12 @@ a single task.  `with_position` numbers rows in a total order the way
 `zipWithIndex` does, but with DataFrame operations only: a range-partitioned
 sort, a per-partition row count (one row per partition, so its size is bounded
 by the partition count and it is safe to broadcast) and a running offset.
+
+The counts and the numbering must see the very same partitioning.  Two
+evaluations of a sort need not agree (range bounds are sampled, shuffle reads
+arrive in any order, adaptive execution coalesces each exchange by its own
+byte size), so the tagged rows are checkpointed to the shared folder once and
+both consumers read that copy.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.sources.store import ensure_checkpoint_dir
+
 # monotonically_increasing_id keeps the record number in its lower 33 bits.
 _RECORD_BITS = (1 << 33) - 1
 
@@ -23,16 +31,17 @@ def with_position(
 ) -> DataFrame:
     """Add `name` = 1..n following `order_by`, which must be a total order.
 
-    The sorted rows are tagged with their partition and record number; both
-    consumers of the tagged rows read the same shuffle output, so the counts
-    and the numbers agree.
+    The sorted rows are tagged with their partition and record number and
+    checkpointed, so the counts and the numbers come from one materialised
+    copy (this also cuts the lineage of whatever produced `df`).
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order_by)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_seq"),
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

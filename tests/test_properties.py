@@ -77,3 +77,14 @@ def test_top_k_per_group_matches_sorting(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         theirs = sorted((r for r in got if r.g == g), key=lambda r: r.position)
         assert [r[1] for r in mine] == [r.id for r in theirs]
+
+
+def test_positions_over_shuffled_input_are_consistent(spark):
+    # Input that comes out of an aggregation exchange, spread over many partitions.
+    base = spark.range(0, 120000).select((F.col("id") % 40000).alias("k"), (F.col("id") * 7 % 13).alias("v"))
+    grouped = base.groupBy("k").agg(F.sum("v").alias("s")).repartition(37)
+    numbered = with_position(grouped, [F.col("s").desc(), F.col("k").asc()])
+    rows = numbered.select("position", "k", "s").toPandas().sort_values("position")
+    assert rows["position"].tolist() == list(range(1, 40001))
+    expected = rows.sort_values(["s", "k"], ascending=[False, True])["k"].tolist()
+    assert rows["k"].tolist() == expected
