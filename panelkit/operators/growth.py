@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import (
-    BUCKETS,
     MISSING_TEXT,
     cagr,
     entity_name,
@@ -208,18 +207,14 @@ PERCENT_COLUMNS = (
 def percent_table(growth: DataFrame, by: str = "gap") -> DataFrame:
     """The displayed growth table: ranked on unrounded rates, shown in percent to 2 places."""
     ranked = with_position(growth, rank_order(by), dtype="int")
-    return ranked.select(
-        "position",
-        "CBSA_NAME",
-        "cbsa",
-        "bucket",
-        round_half_even(percent("debt_cagr")).alias("debt_cagr_pct"),
-        round_half_even(percent("pop_cagr")).alias("pop_cagr_pct"),
-        round_half_even(percent("gap_debt_minus_pop")).alias("debt_minus_pop_pp"),
-        "debt_years",
-        "pop_2020",
-        "pop_2022",
+    shown = ranked.withColumns(
+        {
+            "debt_cagr_pct": round_half_even(percent("debt_cagr")),
+            "pop_cagr_pct": round_half_even(percent("pop_cagr")),
+            "debt_minus_pop_pp": round_half_even(percent("gap_debt_minus_pop")),
+        }
     )
+    return shown.select(*PERCENT_COLUMNS)
 
 
 def growth_points(growth: DataFrame) -> DataFrame:
@@ -259,7 +254,3 @@ def focus_entity(points: DataFrame, name: str | None = None) -> DataFrame:
         "gap_pp",
         (F.col("cbsa") == F.col("_first")).alias("highlighted"),
     )
-
-
-def bucket_order() -> list[str]:
-    return list(BUCKETS)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from panelkit.functions import entity_name, quarter_number
 from panelkit.sources.panel import RAW_TEXT
 
-# Reasons a row can never be used, in the order they are tested.
-QUARANTINE_REASONS = ("no_key", "no_period", "no_bounds")
-
 # Data-quality checks, in report order.
 CHECKS = (
     "missing_key",

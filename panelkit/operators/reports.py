@@ -30,13 +30,6 @@ EXPLORER_COLUMNS = (
 )
 
 
-def year_bounds(panel: DataFrame) -> DataFrame:
-    """One row: smallest and largest year among rows with some bound present."""
-    return drop_empty_ranges(panel).agg(
-        F.min("year").alias("year_min"), F.max("year").alias("year_max")
-    )
-
-
 def overview(panel: DataFrame, state: str | None = None) -> DataFrame:
     """Headline counts of the default view and the year range offered by the filters.
 

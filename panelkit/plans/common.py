@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators.filters import default_view
-from panelkit.sources import read_delivery, read_population_estimates, read_updates
+from panelkit.sources import read_population_estimates, read_updates
 from panelkit.sources.panel import stored_delivery, stored_panel
 
 PANEL_TABLE = "debt_panel"
@@ -25,11 +25,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered panel as text."""
-    return read_delivery(spark, table_path(data_dir, PANEL_TABLE))
-
-
 def panel_with_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised panel plus the delivered code, year and quarter text."""
     return stored_delivery(spark, table_path(data_dir, PANEL_TABLE))

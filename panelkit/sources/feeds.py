@@ -16,17 +16,6 @@ UPDATE_COLUMNS = (
     "received_at",
 )
 
-ESTIMATE_COLUMNS = (
-    "cbsa",
-    "NAME",
-    "LSAD",
-    "vintage",
-    "POPESTIMATE2020",
-    "POPESTIMATE2021",
-    "POPESTIMATE2022",
-    "POPESTIMATE2023",
-)
-
 
 def read_updates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The revision feed, one row per delivered message (copies included)."""

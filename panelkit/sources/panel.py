@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelkit.functions import (
     county_part,
@@ -65,11 +64,6 @@ def check_columns(columns: list[str], required: tuple[str, ...] = REQUIRED_COLUM
         raise MissingColumnsError(missing)
 
 
-def raw_text_schema(columns: list[str]) -> T.StructType:
-    """All-string schema for reading a delivered CSV without type inference."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
 def read_delivery(
     spark: SparkSession,
     path: str,
