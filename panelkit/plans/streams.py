@@ -44,3 +44,22 @@ def stream_growth_table(spark: SparkSession, data_dir: str, out: str | None = No
     """The growth table kept current while the panel streams in."""
     target = out or fresh_dir(spark, "growth_stream")
     return growth_stream(spark, _source(data_dir, common.PANEL_TABLE), target)
+
+
+# Reference SQL (DuckDB): after the whole input is consumed, each stream's
+# table equals the batch result stated here.
+STREAM_PANEL_INGEST_SQL = f"""WITH {common.NORMALIZED_PANEL_SQL}
+SELECT * FROM n
+WHERE cbsa IS NOT NULL AND year IS NOT NULL AND qtr IS NOT NULL AND (low IS NOT NULL OR high IS NOT NULL)"""
+
+STREAM_GROWTH_TABLE_SQL = f"""WITH {common.NORMALIZED_PANEL_SQL}, {common.growth_sql('v', 'mid')}
+SELECT {common.GROWTH_SELECT_SQL} FROM growth"""
+
+STREAM_UPDATES_TO_PANEL_SQL = f"""WITH {common.NORMALIZED_PANEL_SQL}, {common.winners_sql()}, {common.merged_sql()}
+SELECT row_id, update_id, cbsa, year, qtr, low, high, mid FROM merged"""
+
+STREAM_UPDATE_COUNTS_BY_QUARTER_SQL = f"""WITH messages AS (SELECT DISTINCT * FROM debt_updates),
+coded AS (SELECT *, {common.key_sql('cbsa')} AS _key FROM messages)
+SELECT year, qtr, op, count(DISTINCT update_id) AS messages, count(DISTINCT _key) AS areas,
+       min(reported_at) AS first_reported, max(reported_at) AS last_reported
+FROM coded GROUP BY year, qtr, op"""
