@@ -5,10 +5,13 @@ names (and names through shared codes), to any length, form one component:
 a renamed area, or several codes filed under one name.  Components are found
 by min-label propagation on the code side: each round, a name takes the
 smallest label among its codes and each code the smallest label among its
-names, until no label changes.  Each round is two grouped aggregations over
-the de-duplicated edges; the label table is checkpointed to the shared
-folder every round, so lineage stays short and a lost executor only repeats
-the current round.
+names; then every code jumps to its label's label (labels are codes of the
+same component, so this is safe) until no label changes.  The jump halves
+long chains each round, so a chain of length L takes about log2(L) rounds
+instead of L.  Each round is two grouped aggregations over the de-duplicated
+edges and a join of the label table with itself; the label table is
+checkpointed to the shared folder every round, so lineage stays short and a
+lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -48,11 +51,16 @@ def propagate_labels(edges: DataFrame, max_rounds: int | None = None) -> DataFra
             .groupBy("cbsa")
             .agg(F.min("name_label").alias("new_label"))
         )
-        compared = labels.join(updated, "cbsa").select(
+        spread = labels.join(updated, "cbsa").select(
+            "cbsa", "label", F.least("label", "new_label").alias("_next")
+        )
+        parents = spread.select(F.col("cbsa").alias("_parent"), F.col("_next").alias("_parent_label"))
+        jumped = spread.join(parents, spread._next == parents._parent, "left")
+        compared = jumped.select(
             "cbsa",
-            F.least("label", "new_label").alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_moved"),
-        ).checkpoint()
+            F.least("_next", F.coalesce("_parent_label", "_next")).alias("label"),
+            F.col("label").alias("_previous"),
+        ).withColumn("_moved", F.col("label") < F.col("_previous")).drop("_previous").checkpoint()
         moved = compared.where("_moved").limit(1).count()
         labels = compared.drop("_moved")
         if moved == 0:

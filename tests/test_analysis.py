@@ -164,3 +164,12 @@ def test_approx_median_within_rank_error(view, view_rows):
         n = len(values)
         assert np.searchsorted(values, r.median_mid, side="right") >= 0.49 * n
         assert np.searchsorted(values, r.median_mid, side="left") <= 0.51 * n
+
+
+def test_long_chains_converge_in_few_rounds(spark):
+    # Made-up codes and names forming one chain: code i shares a name with code i + 1.
+    n = 32
+    edges = [(f"{n - i:05d}", f"name{i}") for i in range(n)] + [(f"{n - i - 1:05d}", f"name{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "cbsa string, name string")
+    labels = components.propagate_labels(df, max_rounds=12).collect()
+    assert {r.component for r in labels} == {"00001"} and len(labels) == n
