@@ -69,8 +69,9 @@ def divergence_report(
     quadrant counts (`out/bucket_counts`) are written from the stored table,
     which also cuts the lineage back to the panel scan.
     """
-    table_path = write_table(growth.growth_table(view, metric), f"{out}/growth")
-    table = spark.read.parquet(table_path)
+    computed = growth.growth_table(view, metric)
+    table_path = write_table(computed, f"{out}/growth")
+    table = spark.read.schema(computed.schema).parquet(table_path)
     export_growth(table, f"{out}/growth_csv")
     counts = growth.bucket_counts(table)
     write_csv(counts, f"{out}/bucket_counts", order_by=["position"])

@@ -67,4 +67,4 @@ def growth_stream(
     found = latest_version(spark, root)
     if found is None:
         return spark.createDataFrame([], table.schema)
-    return spark.read.parquet(found[1])
+    return spark.read.schema(table.schema).parquet(found[1])
