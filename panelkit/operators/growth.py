@@ -230,21 +230,21 @@ def growth_points(growth: DataFrame) -> DataFrame:
     )
 
 
-def most_common_name(points: DataFrame) -> DataFrame:
-    """One row: the name carried by the most points, ties by the smallest name."""
-    counts = points.groupBy("CBSA_NAME").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("n").desc(), F.col("CBSA_NAME").asc()).limit(1).select("CBSA_NAME")
-
-
 def focus_entity(points: DataFrame, name: str | None = None) -> DataFrame:
-    """Points whose name matches exactly; the one with the smallest code is highlighted."""
+    """Points whose name matches exactly; the one with the smallest code is highlighted.
+
+    Without a name, the name carried by the most points is used (ties by the
+    smallest name).  One aggregate per name gives both the counts and each
+    name's smallest code; the single chosen row is broadcast onto the points.
+    """
+    per_name = points.groupBy("CBSA_NAME").agg(
+        F.count(F.lit(1)).alias("_points"), F.min("cbsa").alias("_first")
+    )
     if name is None:
-        chosen = most_common_name(points)
-        matches = points.join(F.broadcast(chosen), "CBSA_NAME", "left_semi")
+        chosen = per_name.orderBy(F.col("_points").desc(), F.col("CBSA_NAME").asc()).limit(1)
     else:
-        matches = points.where(F.col("CBSA_NAME") == F.lit(name))
-    first = matches.groupBy("CBSA_NAME").agg(F.min("cbsa").alias("_first"))
-    marked = matches.join(first, "CBSA_NAME")
+        chosen = per_name.where(F.col("CBSA_NAME") == F.lit(name))
+    marked = points.join(F.broadcast(chosen.select("CBSA_NAME", "_first")), "CBSA_NAME")
     return marked.select(
         "cbsa",
         "CBSA_NAME",

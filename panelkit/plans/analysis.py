@@ -26,3 +26,21 @@ def growth_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> D
 def range_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-view rows with flags for swapped, non-positive, infinite, extreme or jumping ranges."""
     return anomalies.range_anomaly_flags(common.view(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the exact analysis: reachability between codes
+# through shared names, by a recursive query (UNION de-duplicates, so it ends).
+NAME_KEY_COMPONENTS_SQL = f"""WITH RECURSIVE {common.NORMALIZED_PANEL_SQL},
+edges AS (SELECT DISTINCT cbsa, {common.NAME_SQL} AS name FROM v WHERE cbsa IS NOT NULL),
+links AS (SELECT DISTINCT a.cbsa AS src, b.cbsa AS dst FROM edges a JOIN edges b ON a.name = b.name),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst
+),
+labels AS (SELECT src AS cbsa, min(dst) AS component FROM reach GROUP BY src),
+sizes AS (
+  SELECT l.component, count(DISTINCT e.cbsa) AS keys, count(DISTINCT e.name) AS names
+  FROM labels l JOIN edges e ON e.cbsa = l.cbsa GROUP BY l.component
+)
+SELECT l.cbsa, l.component, s.keys, s.names FROM labels l JOIN sizes s ON s.component = l.component"""
