@@ -24,26 +24,26 @@ def _source(data_dir: str, table: str) -> str:
 def stream_panel_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest the delivered panel as a stream into clean and quarantine tables; return the clean table."""
     target = out or fresh_dir(spark, "panel_ingest")
-    return ingest_stream(spark, _source(data_dir, common.PANEL_TABLE), target).clean
+    return ingest_stream(spark, _source(data_dir, common.PANEL_TABLE), target).read("clean")
 
 
 def stream_updates_to_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the update feed as a stream to the stored panel; return the panel after the feed."""
     target = out or fresh_dir(spark, "panel_updates")
     panel = common.panel(spark, data_dir)
-    return updates_to_panel(spark, _source(data_dir, common.UPDATES_TABLE), panel, target)
+    return updates_to_panel(spark, _source(data_dir, common.UPDATES_TABLE), panel, target).read("panel")
 
 
 def stream_update_counts_by_quarter(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running message and area counts of the feed per described quarter and operation."""
     target = out or fresh_dir(spark, "feed_counts")
-    return update_counts(spark, _source(data_dir, common.UPDATES_TABLE), target).table()
+    return update_counts(spark, _source(data_dir, common.UPDATES_TABLE), target).read("counts")
 
 
 def stream_growth_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The growth table kept current while the panel streams in."""
     target = out or fresh_dir(spark, "growth_stream")
-    return growth_stream(spark, _source(data_dir, common.PANEL_TABLE), target)
+    return growth_stream(spark, _source(data_dir, common.PANEL_TABLE), target).read("growth")
 
 
 # Reference SQL (DuckDB): after the whole input is consumed, each stream's

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +9,7 @@ from pyspark.sql import types as T
 from panelkit.functions import normalize_key
 from panelkit.operators.updates import MERGED_COLUMNS, apply_updates, latest_updates
 from panelkit.sources.snapshots import commit_version, latest_version
-from panelkit.streaming.runner import drain, start
+from panelkit.streaming.runner import StreamingJob, launch, start
 
 
 def _feed_stream(
@@ -38,8 +36,8 @@ def updates_to_panel(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
     continuous_every: str | None = None,
-) -> DataFrame:
-    """Apply feed messages to the stored panel as they arrive; return the current panel.
+) -> StreamingJob:
+    """Apply feed messages to the stored panel as they arrive (reader `panel`).
 
     A streaming aggregation keeps the winning message per area-quarter in its
     state store: copies and messages that lose to an earlier-applied one leave
@@ -77,32 +75,29 @@ def updates_to_panel(
         f"{out}/_checkpoints/panel",
         continuous_every,
     )
-    if continuous_every is None:
-        drain(query)
-    current = _read_version(spark, root, merged_schema)
-    return starting if current is None else current
-
-
-@dataclass
-class FeedCounts:
-    messages: DataFrame
-    areas: DataFrame
-
-    def table(self) -> DataFrame:
-        """One row per (year, qtr, op): messages, areas, first and last issue time.
-
-        Both inputs hold one row per described quarter and operation, so the
-        join is between two small, bounded tables.
-        """
-        keys = ["year", "qtr", "op"]
-        joined = self.messages.join(self.areas, keys, "left")
-        return joined.select(
-            *keys,
-            "messages",
-            F.coalesce(F.col("areas"), F.lit(0)).cast("bigint").alias("areas"),
-            "first_reported",
-            "last_reported",
-        )
+
+    def current() -> DataFrame:
+        stored = _read_version(spark, root, merged_schema)
+        return starting if stored is None else stored
+
+    return launch([query], {"panel": current}, continuous_every)
+
+
+def counts_table(messages: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row per (year, qtr, op): messages, areas, first and last issue time.
+
+    Both inputs hold one row per described quarter and operation, so the
+    join is between two small, bounded tables.
+    """
+    keys = ["year", "qtr", "op"]
+    joined = messages.join(areas, keys, "left")
+    return joined.select(
+        *keys,
+        "messages",
+        F.coalesce(F.col("areas"), F.lit(0)).cast("bigint").alias("areas"),
+        "first_reported",
+        "last_reported",
+    )
 
 
 _COUNT_SCHEMA = T.StructType(
@@ -134,8 +129,8 @@ def update_counts(
     copy_delay: str = "1 day",
     max_files_per_trigger: int | None = None,
     continuous_every: str | None = None,
-) -> FeedCounts:
-    """Running counts of feed messages per described quarter and operation.
+) -> StreamingJob:
+    """Running counts of feed messages per described quarter and operation (reader `counts`).
 
     Redelivered copies are exact copies (same arrival time), so message
     de-duplication keeps state only within `copy_delay` of the arrival
@@ -175,12 +170,13 @@ def update_counts(
         root = f"{out}/{name}"
         writer = frame.writeStream.outputMode("complete").foreachBatch(committer(root))
         queries.append(start(writer, f"{out}/_checkpoints/{name}", continuous_every))
-    if continuous_every is None:
-        for query in queries:
-            drain(query)
-    empty_counts = spark.createDataFrame([], _COUNT_SCHEMA)
-    empty_areas = spark.createDataFrame([], _AREA_SCHEMA)
-    return FeedCounts(
-        messages=_read_version(spark, f"{out}/messages", _COUNT_SCHEMA) or empty_counts,
-        areas=_read_version(spark, f"{out}/areas", _AREA_SCHEMA) or empty_areas,
-    )
+
+    def current() -> DataFrame:
+        messages_now = _read_version(spark, f"{out}/messages", _COUNT_SCHEMA)
+        areas_now = _read_version(spark, f"{out}/areas", _AREA_SCHEMA)
+        return counts_table(
+            messages_now or spark.createDataFrame([], _COUNT_SCHEMA),
+            areas_now or spark.createDataFrame([], _AREA_SCHEMA),
+        )
+
+    return launch(queries, {"counts": current}, continuous_every)

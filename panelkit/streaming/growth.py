@@ -10,7 +10,7 @@ from panelkit.operators.growth import GROWTH_COLUMNS, endpoints, growth_from_end
 from panelkit.sources.panel import REQUIRED_COLUMNS, ROW_ID, check_columns, normalize_panel
 from panelkit.sources.snapshots import commit_version, latest_version
 from panelkit.streaming.ingest import delivery_schema
-from panelkit.streaming.runner import drain, start
+from panelkit.streaming.runner import StreamingJob, launch, start
 
 
 def growth_stream(
@@ -22,8 +22,8 @@ def growth_stream(
     metric: str = "mid",
     max_files_per_trigger: int | None = None,
     continuous_every: str | None = None,
-) -> DataFrame:
-    """Maintain the growth table of a streamed panel; return the current table.
+) -> StreamingJob:
+    """Maintain the growth table of a streamed panel (reader `growth`).
 
     Each area's first and last rows are kept by a streaming aggregation, so a
     late row for an early quarter moves the area's start exactly as if it had
@@ -62,9 +62,11 @@ def growth_stream(
         f"{out}/_checkpoints/growth",
         continuous_every,
     )
-    if continuous_every is None:
-        drain(query)
-    found = latest_version(spark, root)
-    if found is None:
-        return spark.createDataFrame([], table.schema)
-    return spark.read.schema(table.schema).parquet(found[1])
+
+    def current() -> DataFrame:
+        found = latest_version(spark, root)
+        if found is None:
+            return spark.createDataFrame([], table.schema)
+        return spark.read.schema(table.schema).parquet(found[1])
+
+    return launch([query], {"growth": current}, continuous_every)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,13 +15,7 @@ from panelkit.sources.panel import (
     with_raw_text,
 )
 from panelkit.sources.snapshots import commit_version, is_committed, read_versions
-from panelkit.streaming.runner import drain, start
-
-
-@dataclass
-class IngestResult:
-    clean: DataFrame
-    quarantine: DataFrame
+from panelkit.streaming.runner import StreamingJob, launch, start
 
 
 def delivery_schema(spark: SparkSession, source: str, fmt: str = "parquet") -> T.StructType:
@@ -42,7 +34,7 @@ def ingest_stream(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
     continuous_every: str | None = None,
-) -> IngestResult:
+) -> StreamingJob:
     """Normalise delivered lines as files land; append them to `out/clean` or `out/quarantine`.
 
     Required columns (and `row_id`, which identifies a line across restarts)
@@ -51,7 +43,8 @@ def ingest_stream(
     repeated for the split.  Every batch is committed as version `batch_id`
     of each output; a replayed batch finds its versions committed and skips
     them, so a restart neither loses nor repeats a row.  Without
-    `continuous_every` the job drains what has landed and returns.
+    `continuous_every` the job drains what has landed and returns; the job's
+    readers `clean` and `quarantine` give the committed tables.
     """
     schema = schema or delivery_schema(spark, source, fmt)
     check_columns(schema.fieldNames(), (ROW_ID, *REQUIRED_COLUMNS))
@@ -77,13 +70,12 @@ def ingest_stream(
             normalized.unpersist()
 
     query = start(lines.writeStream.foreachBatch(publish), f"{out}/_checkpoints/ingest", continuous_every)
-    if continuous_every is None:
-        drain(query)
     clean_schema, quarantine_schema = output_schemas(spark, schema)
-    return IngestResult(
-        clean=read_versions(spark, clean_root, clean_schema),
-        quarantine=read_versions(spark, quarantine_root, quarantine_schema),
-    )
+    readers = {
+        "clean": lambda: read_versions(spark, clean_root, clean_schema),
+        "quarantine": lambda: read_versions(spark, quarantine_root, quarantine_schema),
+    }
+    return launch([query], readers, continuous_every)
 
 
 def output_schemas(spark: SparkSession, schema: T.StructType) -> tuple[T.StructType, T.StructType]:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -25,3 +29,37 @@ def drain(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+@dataclass
+class StreamingJob:
+    """Running (or finished) streaming queries and readers of what they have committed."""
+
+    queries: list[StreamingQuery]
+    readers: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+
+    def read(self, name: str) -> DataFrame:
+        """The named output as committed so far."""
+        return self.readers[name]()
+
+    def wait(self) -> None:
+        """Block until every query has processed what is available now."""
+        for query in self.queries:
+            if query.isActive:
+                query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def launch(
+    queries: list[StreamingQuery],
+    readers: dict[str, Callable[[], DataFrame]],
+    continuous_every: str | None,
+) -> StreamingJob:
+    """Wrap started queries; in drain mode wait for them to finish first."""
+    if continuous_every is None:
+        for query in queries:
+            drain(query)
+    return StreamingJob(queries, readers)

@@ -49,12 +49,12 @@ def test_ingest_survives_restart(spark, panel_input):
     out = tempfile.mkdtemp(prefix="panelkit-ingest-")
     arrive(landing, files[:2])
     first = ingest_stream(spark, landing, out, max_files_per_trigger=1)
-    assert first.clean.count() + first.quarantine.count() < panel_input.count()
+    assert first.read("clean").count() + first.read("quarantine").count() < panel_input.count()
     arrive(landing, files[2:])
     result = ingest_stream(spark, landing, out, max_files_per_trigger=1)
     clean, quarantined = quality.split_usable(normalize_panel(with_raw_text(panel_input), keep=RAW_TEXT))
-    assert_same_rows(result.clean.toPandas(), clean.toPandas(), "clean")
-    assert_same_rows(result.quarantine.toPandas(), quarantined.toPandas(), "quarantine")
+    assert_same_rows(result.read("clean").toPandas(), clean.toPandas(), "clean")
+    assert_same_rows(result.read("quarantine").toPandas(), quarantined.toPandas(), "quarantine")
 
 
 def test_growth_stream_takes_late_rows(spark, panel_input):
@@ -63,7 +63,7 @@ def test_growth_stream_takes_late_rows(spark, panel_input):
     arrive(landing, files[:3])
     growth_stream(spark, landing, out, max_files_per_trigger=2)
     arrive(landing, files[3:])
-    current = growth_stream(spark, landing, out, max_files_per_trigger=1)
+    current = growth_stream(spark, landing, out, max_files_per_trigger=1).read("growth")
     expected = growth.growth_table(filters.default_view(normalize_panel(panel_input)))
     assert_same_rows(current.toPandas(), expected.toPandas(), "growth")
 
@@ -75,7 +75,7 @@ def test_feed_applies_once_across_restarts(spark):
     arrive(landing, files[:1])
     updates_to_panel(spark, landing, panel, out)
     arrive(landing, files[1:])
-    current = updates_to_panel(spark, landing, panel, out)
+    current = updates_to_panel(spark, landing, panel, out).read("panel")
     feed = spark.read.parquet(os.path.join(table_dir(SCALE), "debt_updates.parquet"))
     expected = updates.apply_updates(panel, updates.latest_updates(feed))
     assert_same_rows(current.toPandas(), expected.toPandas(), "merged")
@@ -89,7 +89,23 @@ def test_feed_counts_count_copies_once(spark):
     arrive(landing, files[:1])
     update_counts(spark, landing, out)
     arrive(landing, files[1:])
-    table = update_counts(spark, landing, out).table()
+    table = update_counts(spark, landing, out).read("counts")
     feed = spark.read.parquet(os.path.join(table_dir(SCALE), "debt_updates.parquet")).dropDuplicates(["update_id"])
     total = table.groupBy().sum("messages").collect()[0][0]
     assert total == feed.count()
+
+
+def test_continuous_job_can_be_stopped(spark):
+    landing, files = land_in_chunks("debt_panel", 2)
+    out = tempfile.mkdtemp(prefix="panelkit-continuous-")
+    arrive(landing, files[:1])
+    job = growth_stream(spark, landing, out, continuous_every="1 second")
+    try:
+        job.wait()
+        first = job.read("growth").count()
+        arrive(landing, files[1:])
+        job.wait()
+        assert job.read("growth").count() >= first > 0
+    finally:
+        job.stop()
+    assert not any(q.isActive for q in job.queries)
