@@ -72,18 +72,32 @@ def series_rows(view: DataFrame, metric: str = "mid") -> DataFrame:
     return view.where(F.col("cbsa").isNotNull() & F.col(metric).isNotNull())
 
 
-def endpoints(view: DataFrame, metric: str = "mid") -> DataFrame:
+def endpoints(view: DataFrame, metric: str = "mid", keep: Column | None = None) -> DataFrame:
     """Per area: first row `s`, last row `e` and the number of observations.
 
     Expects the default view (or a narrower one): rows carry a year and a
     quarter.  Repeated periods are broken by row id, the smaller one first.
+
+    With `keep`, rows are not filtered before grouping; the condition (plus
+    a present code and measure) is folded into the aggregates and areas
+    without a kept row are dropped afterwards.  Use this when the input is
+    an expensive projection that a pushed-down filter would evaluate twice,
+    as in a stream of raw text.
     """
-    rows = series_rows(view, metric)
-    return rows.groupBy("cbsa").agg(
-        F.min(endpoint_struct(rows, metric, _START_FIELDS)).alias("s"),
-        F.max(endpoint_struct(rows, metric, _END_FIELDS)).alias("e"),
-        F.count(F.lit(1)).alias("observations"),
+    if keep is None:
+        rows = series_rows(view, metric)
+        return rows.groupBy("cbsa").agg(
+            F.min(endpoint_struct(rows, metric, _START_FIELDS)).alias("s"),
+            F.max(endpoint_struct(rows, metric, _END_FIELDS)).alias("e"),
+            F.count(F.lit(1)).alias("observations"),
+        )
+    kept = keep & F.col("cbsa").isNotNull() & F.col(metric).isNotNull()
+    grouped = view.groupBy("cbsa").agg(
+        F.min(F.when(kept, endpoint_struct(view, metric, _START_FIELDS))).alias("s"),
+        F.max(F.when(kept, endpoint_struct(view, metric, _END_FIELDS))).alias("e"),
+        F.count(F.when(kept, F.lit(1))).alias("observations"),
     )
+    return grouped.where(F.col("s").isNotNull())
 
 
 def years_between(s: str = "s", e: str = "e") -> Column:

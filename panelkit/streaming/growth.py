@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.operators.filters import default_view
 from panelkit.operators.growth import GROWTH_COLUMNS, endpoints, growth_from_endpoints
 from panelkit.sources.panel import REQUIRED_COLUMNS, ROW_ID, check_columns, normalize_panel
 from panelkit.sources.snapshots import commit_version, latest_version
@@ -38,8 +38,10 @@ def growth_stream(
         reader = reader.option("header", True).option("escape", '"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = default_view(normalize_panel(reader.load(source)))
-    table = growth_from_endpoints(endpoints(rows, metric))
+    rows = normalize_panel(reader.load(source))
+    has_bound = F.col("low").isNotNull() | F.col("high").isNotNull()
+    in_view = has_bound & F.col("year").isNotNull() & F.col("qtr").isNotNull()
+    table = growth_from_endpoints(endpoints(rows, metric, keep=in_view))
     root = f"{out}/growth"
 
     def publish(changed: DataFrame, batch_id: int) -> None:
