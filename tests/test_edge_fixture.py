@@ -197,3 +197,19 @@ def test_doubled_quotes_and_one_code_under_two_names(spark):
     labelled = filters.with_labels(filters.default_view(panel))
     assert labelled.select("cbsa_label").distinct().count() == 2
     assert growth.growth_table(filters.default_view(panel)).count() == 1
+
+
+def test_selection_as_a_table_matches_a_list(spark, view):
+    labelled = filters.with_labels(view)
+    chosen = ["Alder (AA) — 10100", "Fir (BB) — 123456"]
+    as_list = sorted(r.row_id for r in filters.filter_entities(labelled, chosen).collect())
+    table = spark.createDataFrame([(label,) for label in chosen], "label string")
+    as_table = sorted(r.row_id for r in filters.filter_entities(labelled, table).collect())
+    assert as_list == as_table == [1, 2, 10, 11, 12]
+
+
+def test_period_filters_one_side_at_a_time(view):
+    years_only = sorted(r.row_id for r in filters.filter_period(view, years=(2021, 2022)).collect())
+    assert years_only == [1, 4, 7, 9, 12, 15]
+    quarters_only = sorted(r.row_id for r in filters.filter_period(view, quarters=[3, 4]).collect())
+    assert quarters_only == [6, 15]
