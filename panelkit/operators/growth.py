@@ -268,3 +268,37 @@ def focus_entity(points: DataFrame, name: str | None = None) -> DataFrame:
         "gap_pp",
         (F.col("cbsa") == F.col("_first")).alias("highlighted"),
     )
+
+
+def growth_between(
+    view: DataFrame,
+    start: tuple[int, int],
+    end: tuple[int, int],
+    metric: str = "mid",
+) -> DataFrame:
+    """Per area present in both quarters: growth of the measure from `start` to `end`.
+
+    Unlike the growth table, whose endpoints are each area's own first and
+    last observations, every area is measured over the same two quarters, so
+    rates compare like with like.  A repeated start quarter uses its smallest
+    row id and a repeated end quarter its largest, as in the growth table.
+    """
+    (y0, q0), (y1, q1) = start, end
+    rows = series_rows(view, metric)
+    at_start = (F.col("year") == y0) & (F.col("qtr") == q0)
+    at_end = (F.col("year") == y1) & (F.col("qtr") == q1)
+    point = F.struct(F.col("row_id"), F.col(metric).cast("double").alias("value"))
+    ends = rows.where(at_start | at_end).groupBy("cbsa").agg(
+        F.min(F.when(at_start, point)).alias("s"), F.max(F.when(at_end, point)).alias("e")
+    )
+    years = F.lit(float(y1 + (q1 - 1) / 4 - (y0 + (q0 - 1) / 4)))
+    both = ends.where(F.col("s").isNotNull() & F.col("e").isNotNull())
+    return both.select(
+        "cbsa",
+        F.lit(f"{y0}-Q{q0}").alias("start_period"),
+        F.lit(f"{y1}-Q{q1}").alias("end_period"),
+        F.col("s.value").alias("debt_start"),
+        F.col("e.value").alias("debt_end"),
+        years.alias("debt_years"),
+        cagr("s.value", "e.value", years).alias("debt_cagr"),
+    )

@@ -155,6 +155,16 @@ def growth_for_state(spark: SparkSession, data_dir: str, state: str = common.DEF
     return growth.growth_table(rows, "mid")
 
 
+def growth_between_periods(
+    spark: SparkSession,
+    data_dir: str,
+    start: tuple[int, int] = (2020, 1),
+    end: tuple[int, int] = (2022, 4),
+) -> DataFrame:
+    """Debt growth of every area between the same two quarters."""
+    return growth.growth_between(common.view(spark, data_dir), start, end, "mid")
+
+
 def range_growth_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of the low and high bounds side by side and their spread."""
     return rollups.range_growth_spread(common.view(spark, data_dir))
@@ -252,3 +262,14 @@ RANGE_GROWTH_SPREAD_SQL = f"""WITH {_N}, {common.growth_sql('v', 'low', 'gl')},
 SELECT coalesce(gl.cbsa, gh.cbsa) AS cbsa, gl.debt_cagr AS low_cagr, gh.debt_cagr AS high_cagr,
        gh.debt_cagr - gl.debt_cagr AS spread
 FROM gl FULL OUTER JOIN gh ON gl.cbsa = gh.cbsa"""
+
+GROWTH_BETWEEN_PERIODS_SQL = f"""WITH {_N},
+points AS (
+  SELECT cbsa, year, qtr, row_id, mid FROM v
+  WHERE cbsa IS NOT NULL AND mid IS NOT NULL AND ((year = 2020 AND qtr = 1) OR (year = 2022 AND qtr = 4))
+),
+s AS (SELECT cbsa, arg_min(mid, row_id) AS debt_start FROM points WHERE year = 2020 GROUP BY cbsa),
+e AS (SELECT cbsa, arg_max(mid, row_id) AS debt_end FROM points WHERE year = 2022 GROUP BY cbsa)
+SELECT s.cbsa, '2020-Q1' AS start_period, '2022-Q4' AS end_period, debt_start, debt_end,
+       2.75 AS debt_years, {common.cagr_sql('debt_start', 'debt_end', '2.75')} AS debt_cagr
+FROM s JOIN e ON s.cbsa = e.cbsa"""
