@@ -20,9 +20,12 @@ def view(spark):
 
 
 def test_growth_table_is_one_exchange_without_python(spark):
-    plan = formatted(growth.growth_table(view(spark)))
-    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 1 or plan.count("hashpartitioning(cbsa") == 1
+    df = growth.growth_table(view(spark))
+    assert "EvalPython" not in formatted(df)
+    plan = plan_text(df)
+    assert plan.count("Exchange hashpartitioning(cbsa") == 1
+    assert plan.count("Exchange ") == 1
+    assert "partial_min" in plan
 
 
 def test_view_filters_reach_the_scan_and_columns_are_pruned(spark):
