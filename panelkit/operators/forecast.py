@@ -70,3 +70,43 @@ def forecast_next_quarter(view: DataFrame, metric: str = "mid", min_quarters: in
             "method"
         ),
     )
+
+
+def forecast_backtest(view: DataFrame, metric: str = "mid", min_quarters: int = 3) -> DataFrame:
+    """Per area: its last observed quarter held out and forecast from the earlier quarters.
+
+    The trend is the same least-squares line as `forecast_next_quarter`, fitted
+    on every quarter but the last and evaluated at the held-out quarter (which
+    may lie several quarters after the history when the series has gaps).
+    Areas with fewer than `min_quarters` earlier quarters are left out.  The
+    naive forecast is the last earlier value; both absolute errors are given.
+    """
+    series = quarterly_series(view, metric)
+    last = series.groupBy("cbsa").agg(F.max(F.struct("x", "year", "qtr", "y")).alias("held"))
+    history = series.join(last, "cbsa").where(F.col("x") < F.col("held.x"))
+    x, y = F.col("x"), F.col("y")
+    sums = history.groupBy("cbsa").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
+        F.max(F.struct(x.alias("x"), y.alias("y"))).alias("previous"),
+        F.first("held").alias("held"),
+    )
+    n = F.col("n").cast("double")
+    denominator = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    fitted = sums.where((F.col("n") >= min_quarters) & (denominator > 0))
+    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator
+    intercept = (F.col("sy") - slope * F.col("sx")) / n
+    forecast = intercept + slope * F.col("held.x")
+    return fitted.select(
+        "cbsa",
+        period_label("held.year", "held.qtr").alias("held_out_period"),
+        F.col("n").cast("bigint").alias("history_quarters"),
+        F.col("held.y").alias("actual_mid"),
+        forecast.alias("forecast_mid"),
+        F.col("previous.y").alias("naive_mid"),
+        F.abs(forecast - F.col("held.y")).alias("abs_error"),
+        F.abs(F.col("previous.y") - F.col("held.y")).alias("naive_abs_error"),
+    )

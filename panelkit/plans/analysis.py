@@ -18,6 +18,11 @@ def debt_forecast_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_quarter(common.view(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's last quarter forecast from its earlier quarters, against the naive last value."""
+    return forecast.forecast_backtest(common.view(spark, data_dir))
+
+
 def growth_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Areas clustered by debt growth, population growth and their gap."""
     return clusters.growth_profile_clusters(growth.growth_table(common.view(spark, data_dir)), k)
@@ -44,3 +49,23 @@ sizes AS (
   FROM labels l JOIN edges e ON e.cbsa = l.cbsa GROUP BY l.component
 )
 SELECT l.cbsa, l.component, s.keys, s.names FROM labels l JOIN sizes s ON s.component = l.component"""
+
+FORECAST_BACKTEST_SQL = f"""WITH {common.NORMALIZED_PANEL_SQL},
+series AS (
+  SELECT cbsa, year, qtr, avg(mid) AS y, CAST(year * 4 + qtr - 8001 AS DOUBLE) AS x
+  FROM v WHERE cbsa IS NOT NULL AND isfinite(mid) AND qtr BETWEEN 1 AND 4
+  GROUP BY cbsa, year, qtr
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cbsa ORDER BY x DESC) AS r FROM series),
+held AS (SELECT * FROM ranked WHERE r = 1),
+fit AS (
+  SELECT cbsa, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+         arg_max(y, x) AS naive, var_pop(x) AS vx
+  FROM ranked WHERE r > 1 GROUP BY cbsa
+)
+SELECT h.cbsa, CAST(h.year AS VARCHAR) || '-Q' || CAST(h.qtr AS VARCHAR) AS held_out_period,
+       f.n AS history_quarters, h.y AS actual_mid, f.intercept + f.slope * h.x AS forecast_mid,
+       f.naive AS naive_mid, abs(f.intercept + f.slope * h.x - h.y) AS abs_error,
+       abs(f.naive - h.y) AS naive_abs_error
+FROM held h JOIN fit f ON h.cbsa = f.cbsa
+WHERE f.n >= 3 AND f.vx > 0"""
