@@ -213,3 +213,11 @@ def test_period_filters_one_side_at_a_time(view):
     assert years_only == [1, 4, 7, 9, 12, 15]
     quarters_only = sorted(r.row_id for r in filters.filter_period(view, quarters=[3, 4]).collect())
     assert quarters_only == [6, 15]
+
+
+def test_growth_between_fixed_quarters(view):
+    rows = by_key(growth.growth_between(view, (2020, 1), (2021, 1)), "cbsa")
+    assert set(rows) == {"50500", "123456"}
+    assert rows["123456"]["debt_start"] == 1 and rows["123456"]["debt_end"] == 2
+    assert close(rows["123456"]["debt_cagr"], 1.0) and rows["123456"]["debt_years"] == 1.0
+    assert rows["50500"]["debt_start"] == 0 and rows["50500"]["debt_cagr"] is None
