@@ -221,3 +221,12 @@ def test_growth_between_fixed_quarters(view):
     assert rows["123456"]["debt_start"] == 1 and rows["123456"]["debt_end"] == 2
     assert close(rows["123456"]["debt_cagr"], 1.0) and rows["123456"]["debt_years"] == 1.0
     assert rows["50500"]["debt_start"] == 0 and rows["50500"]["debt_cagr"] is None
+
+
+def test_population_overlay_without_index(view):
+    series = trends.trend_series(view, "mid")
+    plain = trends.trend_with_population(series, "mid", index=False)
+    rows = {r.row_id: (r.mid, r.population, r.population_index) for r in plain.collect()}
+    assert rows[1] == (4.0, 121.0, 121.0)
+    assert rows[3] == (1.0, None, None)
+    assert rows[9] == (3.0, 90.0, 90.0)
