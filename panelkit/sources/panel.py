@@ -143,10 +143,13 @@ def normalize_panel(
 
 
 def load_panel(
-    spark: SparkSession, path: str, fmt: str = "parquet", key_width: int = 5
+    spark: SparkSession, path: str, fmt: str = "parquet", key_width: int = 5, multiline: bool = False
 ) -> DataFrame:
-    """Read a delivery and return the normalised panel (lazily)."""
-    return normalize_panel(read_delivery(spark, path, fmt), key_width)
+    """Read a delivery and return the normalised panel (lazily).
+
+    `multiline` lets quoted CSV fields span lines (each file is then read by one task).
+    """
+    return normalize_panel(read_delivery(spark, path, fmt, multiline), key_width)
 
 
 # Untouched copies of the delivered code, year and quarter text.

@@ -230,3 +230,11 @@ def test_population_overlay_without_index(view):
     assert rows[1] == (4.0, 121.0, 121.0)
     assert rows[3] == (1.0, None, None)
     assert rows[9] == (3.0, 90.0, 90.0)
+
+
+def test_quoted_line_break_with_multiline(spark):
+    # Made-up delivery whose name field holds a quoted line break.
+    text = 'row_id,year,qtr,cbsa,low,high,NAME,POPESTIMATE2022\n1,2020,1,5,1,3,"Two\nLines, EE",10\n'
+    panel = load_panel(spark, write_csv(text), fmt="csv", multiline=True)
+    row = panel.collect()[0]
+    assert panel.count() == 1 and row.COUNTY == "Two\nLines" and row.STATE == "EE"
