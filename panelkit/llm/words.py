@@ -17,6 +17,8 @@ _SPACES = (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_IS_MARK = np.zeros(256, dtype=bool)
+_IS_MARK[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 # Powers of an odd multiplier for the places of a word's bytes; longer words reuse them.
 _PLACES = np.cumprod(np.full(4096, 0xD6E8FEB86659FD93, dtype=np.uint64))
 
@@ -56,8 +58,11 @@ def _slices(data: bytes) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def hash_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, bounds): text i has the words hashes[bounds[i]:bounds[i + 1]], in order."""
+def hash_words(texts: Sequence[str | None], marks_apart: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, bounds): text i has the words hashes[bounds[i]:bounds[i + 1]], in order.
+
+    With `marks_apart` every ASCII punctuation mark is a word of its own.
+    """
     blobs = [text.encode("utf-8", "surrogatepass") if text else b"" for text in texts]
     data = b" ".join(blobs)
     begins = np.concatenate([[0], np.cumsum([len(b) + 1 for b in blobs])]).astype(np.int64)
@@ -65,10 +70,14 @@ def hash_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for low, high in _slices(data):
         raw = np.frombuffer(data, dtype=np.uint8, count=high - low, offset=low)
         space = np.concatenate([[True], _IS_SPACE[raw], [True]])
-        first = np.flatnonzero(space[:-1] & ~space[1:])
+        edge = space[:-1] | space[1:]
+        if marks_apart:
+            mark = np.concatenate([[False], _IS_MARK[raw], [False]])
+            edge |= mark[:-1] | mark[1:]
+        first = np.flatnonzero(edge & ~space[1:])
         if not len(first):
             continue
-        last = np.flatnonzero(~space[:-1] & space[1:])
+        last = np.flatnonzero(edge & ~space[:-1])
         # Bytes of words only, each with its place in its word.
         lengths = last - first
         ends = np.cumsum(lengths)
