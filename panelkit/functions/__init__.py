@@ -30,6 +30,7 @@ from panelkit.functions.names import (
     entity_label,
     entity_name,
     printable,
+    series_key,
     state_part,
 )
 from panelkit.functions.parsing import (
@@ -71,6 +72,7 @@ __all__ = [
     "ratio_to_positive",
     "rebased",
     "round_half_even",
+    "series_key",
     "state_part",
     "time_order",
     "to_number",

@@ -39,6 +39,11 @@ def entity_name(county: Column | str, state: Column | str) -> Column:
     return F.concat(printable(county), F.lit(", "), printable(state))
 
 
+def series_key(key: Column | str = "cbsa", state: Column | str = "STATE") -> Column:
+    """'cbsa, STATE': the balance-of-state code is a different area in each state."""
+    return F.concat(printable(key), F.lit(", "), printable(state))
+
+
 def entity_label(county: Column | str, state: Column | str, key: Column | str) -> Column:
     """'COUNTY (STATE) — cbsa', the label the entity picker offers."""
     return F.concat(

@@ -23,6 +23,9 @@ _NUMBER_FIELD = (
     r"(?U)^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf(?:inity)?)))\s*$"
 )
 
+# Doubles below this magnitude hold every whole number exactly.
+_DOUBLE_EXACT = float(1 << 53)
+
 # Whole values up to this magnitude print through a 64-bit integer.
 _LONG_SAFE = 1e18
 
@@ -36,6 +39,11 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(as_column(c), _EDGE_SPACE, "")
 
 
+def number_text(c: Column | str) -> Column:
+    """The plain number that a field holds, as text; empty for anything else."""
+    return F.regexp_extract(as_column(c).cast("string"), _NUMBER_FIELD, 1)
+
+
 def to_number(c: Column | str) -> Column:
     """Read text as a double; NaN, empty, NA, '1,234' and other text give null.
 
@@ -44,8 +52,7 @@ def to_number(c: Column | str) -> Column:
     so the expression stays small enough for whole-stage codegen.  Non-string
     input is cast to text first.
     """
-    text = as_column(c).cast("string")
-    return F.regexp_extract(text, _NUMBER_FIELD, 1).try_cast("double")
+    return number_text(c).try_cast("double")
 
 
 def whole_number(value: Column) -> Column:
@@ -64,16 +71,17 @@ def to_whole(c: Column | str) -> Column:
     return whole_value(to_number(c))
 
 
-def key_text(value: Column, width: int = 5) -> Column:
-    """A parsed code as zero-padded text; fractions and infinities give null.
+def key_text(number: Column, width: int = 5) -> Column:
+    """A code given as number text, zero-padded; fractions and infinities give null.
 
     Padding follows the sign, as Python's zfill does; codes longer than the
-    width stay whole.
+    width stay whole, digit by digit.
     """
+    value = number.try_cast("double")
     small = F.format_string(f"%0{width}d", value.cast("bigint"))
-    large = value.try_cast("decimal(38,0)").cast("string")
+    large = number.try_cast("decimal(38,0)").cast("string")
     return (
-        F.when(whole_number(value) & (F.abs(value) < F.lit(_LONG_SAFE)), small)
+        F.when(whole_number(value) & (F.abs(value) < F.lit(_DOUBLE_EXACT)), small)
         .when(whole_number(value), large)
         .otherwise(F.lit(None).cast("string"))
     )
@@ -84,7 +92,7 @@ def normalize_key(c: Column | str, width: int = 5) -> Column:
 
     Longer codes stay whole and junk gives null.
     """
-    return key_text(to_number(c), width)
+    return key_text(number_text(c), width)
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -6,6 +6,8 @@ relative to the midpoint against the area's approximate median width, and
 the midpoint against the area's previous observed quarter.  Both contexts are
 computed at area or area-quarter grain first (partial aggregation, so a very
 large area is reduced inside every task) and then joined back on the key.
+An area is a code within a state, since the balance-of-state code stands for a
+different area in each.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import finite
+from panelkit.functions import finite, series_key
 
 # A width this many times the area's median width counts as extreme.
 WIDTH_FACTOR = 3.0
@@ -29,24 +31,24 @@ def range_anomaly_flags(
     accuracy: int = 10000,
 ) -> DataFrame:
     """Every default-view row with a code, its context values and its flags."""
-    rows = view.where(F.col("cbsa").isNotNull())
+    rows = view.where(F.col("cbsa").isNotNull()).withColumn("series", series_key())
     low, high, mid = F.col("low"), F.col("high"), F.col("mid")
     width_ratio = F.when(
         finite(low) & finite(high) & finite(mid) & (mid > 0), (high - low) / mid
     )
     rows = rows.withColumn("width_ratio", width_ratio)
 
-    per_area = rows.groupBy("cbsa").agg(
+    per_area = rows.groupBy("series").agg(
         F.percentile_approx(F.abs("width_ratio"), 0.5, accuracy).alias("area_width_ratio")
     )
-    per_period = rows.where(finite(mid)).groupBy("cbsa", "year", "qtr").agg(
+    per_period = rows.where(finite(mid)).groupBy("series", "year", "qtr").agg(
         F.avg("mid").alias("period_mid")
     )
-    ordered = Window.partitionBy("cbsa").orderBy("year", "qtr")
+    ordered = Window.partitionBy("series").orderBy("year", "qtr")
     previous = per_period.select(
-        "cbsa", "year", "qtr", F.lag("period_mid").over(ordered).alias("previous_mid")
+        "series", "year", "qtr", F.lag("period_mid").over(ordered).alias("previous_mid")
     )
-    joined = rows.join(per_area, "cbsa", "left").join(previous, ["cbsa", "year", "qtr"], "left")
+    joined = rows.join(per_area, "series", "left").join(previous, ["series", "year", "qtr"], "left")
 
     swapped = low.isNotNull() & high.isNotNull() & (low > high)
     nonpositive = (low <= 0) | (high <= 0)

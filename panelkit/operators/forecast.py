@@ -1,16 +1,19 @@
 """Next-quarter forecast of each area's debt midpoint from its own history.
 
 Each area's quarterly series (repeated periods averaged) is fitted with an
-ordinary least-squares line over the quarter number.  The fit needs only
-sums (count, Σx, Σy, Σxy, Σx², Σy²), which are combined partially in every
-task, so an area with a very large share of the rows never gathers its rows
-in one place.  Areas with fewer than `min_quarters` quarters fall back to
-their last value.
+ordinary least-squares line over the quarter number, whatever its length: the
+forecast is the mean value plus the slope times the distance from the mean
+quarter, and a history without a slope (a single quarter) stays flat.  The
+fit needs only sums, which are combined partially in every task, so an area
+with a very large share of the rows never gathers its rows in one place.
+
+An area is a code within a state, since the balance-of-state code stands for
+a different area in each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import finite, period_label, quarter_number
@@ -18,95 +21,77 @@ from panelkit.functions import finite, period_label, quarter_number
 # Quarter numbers are centred on the first quarter of 2000 to keep sums small.
 _ORIGIN = 2000 * 4 + 1
 
+AREA = ("cbsa", "STATE")
+
 
 def quarterly_series(view: DataFrame, metric: str = "mid") -> DataFrame:
-    """One row per (cbsa, year, qtr) with the mean of the measure, quarters 1-4 only."""
+    """One row per (cbsa, STATE, year, qtr) with the mean of the measure, quarters 1-4 only."""
     rows = view.where(
         F.col("cbsa").isNotNull() & finite(metric) & F.col("qtr").between(1, 4)
     )
-    return rows.groupBy("cbsa", "year", "qtr").agg(F.avg(metric).alias("y")).withColumn(
+    return rows.groupBy(*AREA, "year", "qtr").agg(F.avg(metric).alias("y")).withColumn(
         "x", (quarter_number("year", "qtr") - F.lit(_ORIGIN)).cast("double")
     )
 
 
-def forecast_next_quarter(view: DataFrame, metric: str = "mid", min_quarters: int = 3) -> DataFrame:
-    """Per area: last observed quarter and value, fitted slope, forecast for the next quarter."""
-    series = quarterly_series(view, metric)
-    x, y = F.col("x"), F.col("y")
-    sums = series.groupBy("cbsa").agg(
+def _line(x: Column | str) -> Column:
+    """The fitted line at `x`, from the aggregates of `_fit`."""
+    return F.col("mean_y") + F.col("slope") * (x - F.col("mean_x"))
+
+
+def _fit() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-        F.max(F.struct(x.alias("x"), F.col("year"), F.col("qtr"), y.alias("y"))).alias("last"),
-    )
-    n = F.col("n").cast("double")
-    denominator = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    fitted = (F.col("n") >= min_quarters) & (denominator > 0)
-    slope = F.when(fitted, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator)
-    intercept = (F.col("sy") - F.col("slope") * F.col("sx")) / n
-    next_x = F.col("last.x") + F.lit(1.0)
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.max(F.struct("x", "year", "qtr", "y")).alias("last"),
+    ]
+
+
+def forecast_next_quarter(view: DataFrame, metric: str = "mid") -> DataFrame:
+    """Per area: last observed quarter and value, fitted slope, forecast for the next quarter."""
+    fitted = quarterly_series(view, metric).groupBy(*AREA).agg(*_fit())
     # year*4 + qtr of the last quarter; the next quarter is (last // 4, last % 4 + 1).
     last_q = F.col("last.x").cast("bigint") + F.lit(_ORIGIN)
-    residual = F.col("syy") - F.col("intercept") * F.col("sy") - F.col("slope") * F.col("sxy")
-    staged = sums.withColumn("slope", slope).withColumn("intercept", intercept)
-    return staged.select(
-        "cbsa",
+    residual = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
+    return fitted.select(
+        *AREA,
         period_label("last.year", "last.qtr").alias("last_period"),
         period_label(F.floor(last_q / 4), last_q % 4 + 1).alias("next_period"),
-        F.col("n").cast("bigint").alias("quarters"),
+        F.col("n").alias("quarters"),
         F.col("last.y").alias("last_mid"),
         F.col("slope").alias("slope_per_quarter"),
-        F.when(F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * next_x)
-        .otherwise(F.col("last.y"))
-        .alias("forecast_mid"),
-        F.when(
-            F.col("slope").isNotNull() & (F.col("n") > 2),
-            F.sqrt(F.greatest(residual, F.lit(0.0)) / (n - F.lit(2.0))),
-        ).alias("fit_rmse"),
-        F.when(F.col("slope").isNotNull(), F.lit("linear_trend")).otherwise(F.lit("last_value")).alias(
-            "method"
-        ),
+        _line(F.col("last.x") + F.lit(1.0)).alias("forecast_mid"),
+        F.when(F.col("n") > 2, F.sqrt(residual / (F.col("n") - F.lit(2.0)))).alias("fit_rmse"),
     )
 
 
-def forecast_backtest(view: DataFrame, metric: str = "mid", min_quarters: int = 3) -> DataFrame:
+def forecast_backtest(view: DataFrame, metric: str = "mid") -> DataFrame:
     """Per area: its last observed quarter held out and forecast from the earlier quarters.
 
-    The trend is the same least-squares line as `forecast_next_quarter`, fitted
-    on every quarter but the last and evaluated at the held-out quarter (which
-    may lie several quarters after the history when the series has gaps).
-    Areas with fewer than `min_quarters` earlier quarters are left out.  The
-    naive forecast is the last earlier value; both absolute errors are given.
+    The line is the one of `forecast_next_quarter`, fitted on every quarter but
+    the last and evaluated at the held-out quarter (which may lie several
+    quarters after the history when the series has gaps).  Every area with an
+    earlier quarter is included.  The naive forecast is the last earlier value;
+    both absolute errors are given.
     """
     series = quarterly_series(view, metric)
-    last = series.groupBy("cbsa").agg(F.max(F.struct("x", "year", "qtr", "y")).alias("held"))
-    history = series.join(last, "cbsa").where(F.col("x") < F.col("held.x"))
-    x, y = F.col("x"), F.col("y")
-    sums = history.groupBy("cbsa").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.max(F.struct(x.alias("x"), y.alias("y"))).alias("previous"),
-        F.first("held").alias("held"),
-    )
-    n = F.col("n").cast("double")
-    denominator = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    fitted = sums.where((F.col("n") >= min_quarters) & (denominator > 0))
-    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator
-    intercept = (F.col("sy") - slope * F.col("sx")) / n
-    forecast = intercept + slope * F.col("held.x")
+    last = series.groupBy(*AREA).agg(F.max(F.struct("x", "year", "qtr", "y")).alias("held"))
+    last = last.withColumnsRenamed({"cbsa": "_cbsa", "STATE": "_state"})
+    same = (F.col("cbsa") == F.col("_cbsa")) & F.col("STATE").eqNullSafe(F.col("_state"))
+    history = series.join(last, same).where(F.col("x") < F.col("held.x"))
+    fitted = history.groupBy(*AREA).agg(*_fit(), F.first("held").alias("held"))
+    forecast = _line(F.col("held.x"))
     return fitted.select(
-        "cbsa",
+        *AREA,
         period_label("held.year", "held.qtr").alias("held_out_period"),
-        F.col("n").cast("bigint").alias("history_quarters"),
+        F.col("n").alias("history_quarters"),
         F.col("held.y").alias("actual_mid"),
         forecast.alias("forecast_mid"),
-        F.col("previous.y").alias("naive_mid"),
+        F.col("last.y").alias("naive_mid"),
         F.abs(forecast - F.col("held.y")).alias("abs_error"),
-        F.abs(F.col("previous.y") - F.col("held.y")).alias("naive_abs_error"),
+        F.abs(F.col("last.y") - F.col("held.y")).alias("naive_abs_error"),
     )

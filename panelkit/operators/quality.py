@@ -100,6 +100,27 @@ def duplicate_periods(view: DataFrame) -> DataFrame:
     return grouped.where(F.col("rows") >= 2)
 
 
+def repeated_period_rows(view: DataFrame) -> DataFrame:
+    """Every row of an area-quarter that has several, with their number.
+
+    The long form of `duplicate_periods`: no value grows with the number of rows.
+    """
+    keyed = view.where(F.col("cbsa").isNotNull())
+    keys = ["cbsa", "year", "qtr"]
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    return keyed.join(repeated, keys).select(*keys, "row_id", "low", "high", "mid", "rows")
+
+
+def shared_name_keys(view: DataFrame) -> DataFrame:
+    """Every code of a name that several codes carry, with their number and the code's rows.
+
+    The long form of `names_with_several_keys`: no value grows with the number of codes.
+    """
+    pairs = named_keys(view)
+    shared = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= 2)
+    return pairs.join(shared, "name").select("name", "cbsa", "rows", "keys")
+
+
 def named_keys(view: DataFrame) -> DataFrame:
     """Distinct (cbsa, name) pairs with their row counts; name is 'COUNTY, STATE'."""
     keyed = view.where(F.col("cbsa").isNotNull())

@@ -105,30 +105,15 @@ def range_growth_spread(view: DataFrame) -> DataFrame:
     return rates.withColumn("spread", F.col("high_cagr") - F.col("low_cagr"))
 
 
-def approx_distinct_areas(view: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_distinct_areas(view: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct areas per state, within a few percent of the exact count.
 
-    One HyperLogLog++ pass (relative standard deviation `rsd`) estimates every
-    state.  For tiny groups a single register collision is already several
-    percent, so states estimated below `exact_below` are recounted exactly
-    from their distinct (state, code) pairs, which are few by construction.
-    A null state is its own group.
+    One HyperLogLog sketch per state, of at most 2**`log_size` buckets; a state
+    without codes has 0.  A null state is its own group.
     """
-    estimates = view.groupBy("STATE").agg(F.approx_count_distinct("cbsa", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < exact_below).select(F.col("STATE").alias("_state"))
-    rows = view.where(F.col("cbsa").isNotNull())
-    in_small = rows.join(small, rows.STATE.eqNullSafe(small._state), "left_semi")
-    exact = (
-        in_small.select("STATE", "cbsa")
-        .distinct()
-        .groupBy("STATE")
-        .agg(F.count(F.lit(1)).alias("exact"))
-        .withColumnRenamed("STATE", "_state")
-    )
-    joined = estimates.join(exact, estimates.STATE.eqNullSafe(exact._state), "left")
-    return joined.select(
-        "STATE", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("areas_approx")
-    )
+    sketch = F.hll_sketch_agg("cbsa", log_size)
+    estimate = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+    return view.groupBy("STATE").agg(estimate.alias("areas_approx"))
 
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))

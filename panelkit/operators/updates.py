@@ -40,6 +40,11 @@ def latest_updates(updates: DataFrame, received_by: datetime | str | None = None
     if received_by is not None:
         rows = rows.where(F.col("received_at") <= F.lit(received_by).cast("timestamp"))
     keyed = rows.withColumn("cbsa", normalize_key("cbsa")).where(F.col("cbsa").isNotNull())
+    return newest(keyed)
+
+
+def newest(messages: DataFrame) -> DataFrame:
+    """The message issued last per (code, year, quarter), from messages or earlier winners."""
     candidate = F.struct(
         F.col("reported_at"),
         F.col("update_id"),
@@ -47,7 +52,7 @@ def latest_updates(updates: DataFrame, received_by: datetime | str | None = None
         nan_to_null("low").alias("low"),
         nan_to_null("high").alias("high"),
     )
-    winners = keyed.groupBy(*PERIOD_KEY).agg(F.max(candidate).alias("w"))
+    winners = messages.groupBy(*PERIOD_KEY).agg(F.max(candidate).alias("w"))
     return winners.select(
         *PERIOD_KEY,
         F.col("w.update_id").alias("update_id"),

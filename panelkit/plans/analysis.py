@@ -52,20 +52,19 @@ SELECT l.cbsa, l.component, s.keys, s.names FROM labels l JOIN sizes s ON s.comp
 
 FORECAST_BACKTEST_SQL = f"""WITH {common.NORMALIZED_PANEL_SQL},
 series AS (
-  SELECT cbsa, year, qtr, avg(mid) AS y, CAST(year * 4 + qtr - 8001 AS DOUBLE) AS x
+  SELECT cbsa, STATE, year, qtr, avg(mid) AS y, CAST(year * 4 + qtr - 8001 AS DOUBLE) AS x
   FROM v WHERE cbsa IS NOT NULL AND isfinite(mid) AND qtr BETWEEN 1 AND 4
-  GROUP BY cbsa, year, qtr
+  GROUP BY cbsa, STATE, year, qtr
 ),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY cbsa ORDER BY x DESC) AS r FROM series),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cbsa, STATE ORDER BY x DESC) AS r FROM series),
 held AS (SELECT * FROM ranked WHERE r = 1),
 fit AS (
-  SELECT cbsa, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
-         arg_max(y, x) AS naive, var_pop(x) AS vx
-  FROM ranked WHERE r > 1 GROUP BY cbsa
+  SELECT cbsa, STATE, count(*) AS n, avg(x) AS mx, avg(y) AS my, arg_max(y, x) AS naive,
+         CASE WHEN count(*) > 1 THEN regr_slope(y, x) ELSE 0 END AS slope
+  FROM ranked WHERE r > 1 GROUP BY cbsa, STATE
 )
-SELECT h.cbsa, CAST(h.year AS VARCHAR) || '-Q' || CAST(h.qtr AS VARCHAR) AS held_out_period,
-       f.n AS history_quarters, h.y AS actual_mid, f.intercept + f.slope * h.x AS forecast_mid,
-       f.naive AS naive_mid, abs(f.intercept + f.slope * h.x - h.y) AS abs_error,
+SELECT h.cbsa, h.STATE, CAST(h.year AS VARCHAR) || '-Q' || CAST(h.qtr AS VARCHAR) AS held_out_period,
+       f.n AS history_quarters, h.y AS actual_mid, f.my + f.slope * (h.x - f.mx) AS forecast_mid,
+       f.naive AS naive_mid, abs(f.my + f.slope * (h.x - f.mx) - h.y) AS abs_error,
        abs(f.naive - h.y) AS naive_abs_error
-FROM held h JOIN fit f ON h.cbsa = f.cbsa
-WHERE f.n >= 3 AND f.vx > 0"""
+FROM held h JOIN fit f ON h.cbsa = f.cbsa AND h.STATE IS NOT DISTINCT FROM f.STATE"""

@@ -42,6 +42,16 @@ def names_with_several_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.names_with_several_keys(common.view(spark, data_dir))
 
 
+def repeated_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind repeated area-quarters, one by one."""
+    return quality.repeated_period_rows(common.view(spark, data_dir))
+
+
+def shared_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes behind names that several codes carry, one by one."""
+    return quality.shared_name_keys(common.view(spark, data_dir))
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span and missing quarters of every area's series."""
     return quality.series_coverage(common.view(spark, data_dir))
@@ -115,3 +125,14 @@ stats AS (
 SELECT s.cbsa, f.period AS first_period, l.period AS last_period, s.observed, s.span,
        s.span - s.observed AS missing
 FROM stats s JOIN ranked f ON f.cbsa = s.cbsa AND f._rf = 1 JOIN ranked l ON l.cbsa = s.cbsa AND l._rl = 1"""
+
+REPEATED_PERIOD_ROWS_SQL = f"""WITH {_N},
+counted AS (SELECT *, count(*) OVER (PARTITION BY cbsa, year, qtr) AS rows FROM v WHERE cbsa IS NOT NULL)
+SELECT cbsa, year, qtr, row_id, low, high, mid, rows FROM counted WHERE rows >= 2"""
+
+SHARED_NAME_KEYS_SQL = f"""WITH {_N},
+pairs AS (
+  SELECT {common.NAME_SQL} AS name, cbsa, count(*) AS rows FROM v WHERE cbsa IS NOT NULL GROUP BY ALL
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY name) AS keys FROM pairs)
+SELECT name, cbsa, rows, keys FROM counted WHERE keys >= 2"""

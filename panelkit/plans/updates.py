@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.operators import population, updates
 from panelkit.operators.filters import default_view
 from panelkit.plans import common
-from panelkit.sources import fresh_dir, write_table
+from panelkit.sources import fresh_dir, shared_dir, write_table
+from panelkit.sources.snapshots import commit_version, latest_version
 
 # The cut-off used by the as-of report unless another is given.
 DEFAULT_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
@@ -36,17 +38,33 @@ def _merged(spark: SparkSession, data_dir: str, received_by=None) -> DataFrame:
 
 
 def panel_upsert_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the winning messages into the panel and store the merged table.
+    """Merge the winning messages into the panel and store it as the next version of the merged table.
 
-    The merged table is written to a new folder (the previous table is left
-    as it was) and returned as stored.  Merging is idempotent: applying the
-    same winners to the merged table again gives the same rows.
+    `current_merged_panel` reads the newest version from then on; earlier ones
+    stay as they were.  Merging is idempotent: applying the same winners to the
+    merged table again gives the same rows.
     """
+    root = out or merged_table(spark, data_dir)
+    previous = latest_version(spark, root)
     merged = _merged(spark, data_dir)
-    path = write_table(merged, out or fresh_dir(spark, "merged_panel"))
+    path = commit_version(spark, root, previous[0] + 1 if previous else 0, merged)
     return spark.read.schema(merged.schema).parquet(path)
 
 
+def merged_table(spark: SparkSession, data_dir: str) -> str:
+    """Where the merged panel of a data folder is kept, version by version."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/panelkit/merged_panel/{name}"
+
+
+def current_merged_panel(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The newest merged panel of a data folder, as last stored by `panel_upsert_updates`."""
+    found = latest_version(spark, table or merged_table(spark, data_dir))
+    if found is None:
+        raise FileNotFoundError(f"no merged panel has been stored for {data_dir}")
+    return spark.read.parquet(found[1])
+
+
 def panel_as_of(spark: SparkSession, data_dir: str, cutoff: datetime | str = DEFAULT_CUTOFF) -> DataFrame:
     """The merged panel using only messages received at or before `cutoff`.
 

@@ -19,7 +19,7 @@ from panelkit.functions import (
     state_part,
     to_number,
 )
-from panelkit.functions.parsing import key_text, whole_value
+from panelkit.functions.parsing import key_text, number_text, whole_value
 
 # Columns a delivery must carry, in the order they are reported when missing.
 REQUIRED_COLUMNS = ("year", "qtr", "cbsa", "low", "high", "NAME", "POPESTIMATE2022")
@@ -95,7 +95,7 @@ def _parse(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col(ROW_ID).cast("bigint").alias(ROW_ID),
         to_number("year").alias("_year"),
         to_number("qtr").alias("_qtr"),
-        to_number("cbsa").alias("_key"),
+        number_text("cbsa").alias("_key"),
         to_number("low").alias("low"),
         to_number("high").alias("high"),
         F.col("NAME").cast("string").alias("NAME"),
@@ -180,7 +180,7 @@ def stored_delivery(
 
     raw = read_delivery(spark, path, fmt)
     check_columns(raw.columns)
-    digest, size = fingerprint(spark, raw)
+    digest, size = fingerprint(spark, path)
     key = f"{digest}-w{key_width}-v{__version__}"
     normalized = normalize_panel(with_raw_text(raw), key_width, keep=RAW_TEXT)
     return materialized(spark, "normalized_panel", key, normalized, ["cbsa", "row_id"], size)

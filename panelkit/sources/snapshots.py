@@ -7,7 +7,7 @@ and read back as typed Parquet, where filters reach the scan and columns are
 pruned.
 
 A delivery is identified by the path, size and modification time of each of
-its files (from the file index and a directory listing), so a changed or
+its files, so a changed or
 re-delivered file produces a new table instead of a stale one.  Each writer
 uses its own folder and marks it complete only after the write succeeded;
 readers take a completed folder, so a failed or concurrent write is never
@@ -20,6 +20,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.sources.store import shared_dir
 
@@ -50,30 +51,23 @@ def _mark_completed(spark: SparkSession, folder: str) -> None:
     fs.create(marker, False).close()
 
 
-def fingerprint(spark: SparkSession, source: DataFrame) -> tuple[str, int]:
-    """(digest, total bytes) of the files behind a file-source DataFrame.
+def fingerprint(spark: SparkSession, path: str) -> tuple[str, int]:
+    """(digest, total bytes) of the files at `path`, a file or a folder of any depth.
 
-    The digest covers every file's path, size and modification time.
-
-    The file list comes from the source's file index (`inputFiles`) and the
-    sizes and times from one directory listing per parent folder on the
-    Spark driver, so no job runs and the cost follows the number of folders.
+    The digest covers every file's path, size and modification time.  Spark
+    lists and summarises the files; their contents are not read.
     """
-    jvm = spark.sparkContext._jvm
-    files = {str(jvm.org.apache.hadoop.fs.Path(f).toString()) for f in source.inputFiles()}
-    parents = sorted({str(jvm.org.apache.hadoop.fs.Path(f).getParent().toString()) for f in files})
-    listing = []
-    for parent in parents:
-        hpath, fs = _hadoop_path(spark, parent)
-        for status in fs.listStatus(hpath):
-            name = str(status.getPath().toString())
-            if name in files:
-                listing.append((name, int(status.getLen()), int(status.getModificationTime())))
-    if len(listing) != len(files):
-        missing = files - {name for name, _, _ in listing}
-        raise FileNotFoundError(f"input files vanished while listing: {sorted(missing)[:5]}")
-    digest = hashlib.sha256(repr(sorted(listing)).encode("utf-8")).hexdigest()[:32]
-    return digest, sum(size for _, size, _ in listing)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(
+        F.count("*").alias("files"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+        F.sum(mark.cast("decimal(38,0)")).alias("total"),
+        F.bit_xor(mark).alias("mixed"),
+    ).head()
+    if not found["files"]:
+        raise FileNotFoundError(f"no files at {path}")
+    return hashlib.sha256(repr(tuple(found)).encode("utf-8")).hexdigest()[:32], int(found["bytes"])
 
 
 # Aim for stored files of about this many bytes of input.

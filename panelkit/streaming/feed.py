@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions import normalize_key
-from panelkit.operators.updates import MERGED_COLUMNS, apply_updates, latest_updates
-from panelkit.sources.snapshots import commit_version, latest_version
+from panelkit.operators.updates import MERGED_COLUMNS, apply_updates, latest_updates, newest
+from panelkit.sources.snapshots import (
+    commit_version,
+    committed_versions,
+    is_committed,
+    latest_version,
+    read_versions,
+)
 from panelkit.streaming.runner import StreamingJob, launch, start
 
 
@@ -41,13 +47,13 @@ def updates_to_panel(
 
     A streaming aggregation keeps the winning message per area-quarter in its
     state store: copies and messages that lose to an earlier-applied one leave
-    the maximum unchanged, and late winners still replace it.  Every batch
-    stages its changed winners under `out/winners`, merges them into the
-    previous panel version and commits version `batch_id` under `out/panel`;
-    a replayed batch whose version is already committed is skipped, so
-    nothing applies twice.
+    the maximum unchanged, and late winners still replace it.  A batch only
+    appends the winners it changed, under `out/winners`; a replayed batch that is
+    already there is skipped.  The panel is merged once, when everything
+    available has been read, and committed under `out/panel`.  A job that keeps
+    running merges when it is read.
     """
-    root = f"{out}/panel"
+    root, log = f"{out}/panel", f"{out}/winners"
     starting = panel.select(
         "row_id",
         F.lit(None).cast("bigint").alias("update_id"),
@@ -58,17 +64,11 @@ def updates_to_panel(
         "high",
         "mid",
     )
-    merged_schema = starting.schema
     winners = latest_updates(_feed_stream(spark, source, fmt, schema, max_files_per_trigger))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        found = latest_version(spark, root)
-        if found is not None and found[0] >= batch_id:
-            return
-        base = starting if found is None else spark.read.schema(merged_schema).parquet(found[1])
-        staged = commit_version(spark, f"{out}/winners", batch_id, changed)
-        winners_now = spark.read.schema(changed.schema).parquet(staged)
-        commit_version(spark, root, batch_id, apply_updates(base, winners_now).select(*MERGED_COLUMNS))
+        if not is_committed(spark, log, batch_id):
+            commit_version(spark, log, batch_id, changed)
 
     query = start(
         winners.writeStream.outputMode("update").foreachBatch(publish),
@@ -76,11 +76,19 @@ def updates_to_panel(
         continuous_every,
     )
 
-    def current() -> DataFrame:
-        stored = _read_version(spark, root, merged_schema)
-        return starting if stored is None else stored
+    def merged() -> DataFrame:
+        changed = read_versions(spark, log, winners.schema)
+        return apply_updates(starting, newest(changed)).select(*MERGED_COLUMNS)
+
+    def stored() -> DataFrame:
+        return _read_version(spark, root, starting.schema)
 
-    return launch([query], {"panel": current}, continuous_every)
+    job = launch([query], {"panel": stored if continuous_every is None else merged}, continuous_every)
+    if continuous_every is None:
+        batches = len(committed_versions(spark, log))
+        if not is_committed(spark, root, batches):
+            commit_version(spark, root, batches, merged())
+    return job
 
 
 def counts_table(messages: DataFrame, areas: DataFrame) -> DataFrame:
@@ -126,23 +134,21 @@ def update_counts(
     out: str,
     fmt: str = "parquet",
     schema: T.StructType | None = None,
-    copy_delay: str = "1 day",
     max_files_per_trigger: int | None = None,
     continuous_every: str | None = None,
 ) -> StreamingJob:
     """Running counts of feed messages per described quarter and operation (reader `counts`).
 
-    Redelivered copies are exact copies (same arrival time), so message
-    de-duplication keeps state only within `copy_delay` of the arrival
-    watermark.  Distinct areas come from a second de-duplication on
+    Every message counts once, however late it or a copy of it arrives, so the
+    state store keeps all message ids; use the RocksDB state store for a long
+    feed.  Distinct areas come from a second de-duplication on
     (year, qtr, op, code).  Both results have one row per quarter and
     operation — a bounded table — so each batch commits them whole as version
     `batch_id`; a replay is skipped.
     """
     feed = _feed_stream(spark, source, fmt, schema, max_files_per_trigger)
     messages = (
-        feed.withWatermark("received_at", copy_delay)
-        .dropDuplicatesWithinWatermark(["update_id"])
+        feed.dropDuplicates(["update_id"])
         .groupBy("year", "qtr", "op")
         .agg(
             F.count(F.lit(1)).alias("messages"),

@@ -23,9 +23,9 @@ def start(writer: DataStreamWriter, checkpoint: str, continuous_every: str | Non
     return writer.start()
 
 
-def drain(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for a drain-what-is-available job to finish; raise its error if it failed."""
-    query.awaitTermination(timeout_seconds)
+def drain(query: StreamingQuery) -> None:
+    """Wait for a drain-what-is-available job to finish, however long; raise its error if it failed."""
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error

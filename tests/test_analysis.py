@@ -58,40 +58,44 @@ def test_components_match_union_find(view, view_rows):
 
 
 def test_forecast_matches_least_squares(view, view_rows):
-    got = {r.cbsa: r for r in forecast.forecast_next_quarter(view).collect()}
+    got = {(r.cbsa, r.STATE): r for r in forecast.forecast_next_quarter(view).collect()}
     rows = view_rows[view_rows["cbsa"].notna() & np.isfinite(view_rows["mid"].astype(float))]
     rows = rows[rows["qtr"].between(1, 4)]
-    series = rows.groupby(["cbsa", "year", "qtr"])["mid"].mean().reset_index()
+    series = rows.groupby(["cbsa", "STATE", "year", "qtr"], dropna=False)["mid"].mean().reset_index()
     checked = 0
-    for key, part in series.groupby("cbsa"):
+    for (key, state), part in series.groupby(["cbsa", "STATE"], dropna=False):
         part = part.sort_values(["year", "qtr"])
         x = (part["year"] * 4 + part["qtr"]).to_numpy(float)
         y = part["mid"].to_numpy(float)
-        row = got[key]
+        row = got.pop((key, state if isinstance(state, str) else None))
         assert row.quarters == len(part)
-        if len(part) >= 3 and np.ptp(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-            assert math.isclose(row.slope_per_quarter, slope, rel_tol=1e-6, abs_tol=1e-9)
-            assert math.isclose(row.forecast_mid, intercept + slope * (x[-1] + 1), rel_tol=1e-6, abs_tol=1e-6)
-            checked += 1
-        else:
-            assert row.method == "last_value" and row.forecast_mid == y[-1]
-    assert checked > 100
-
-
-def test_forecast_beats_naive_on_held_out_quarter(spark, view):
-    series = forecast.quarterly_series(view)
-    last = series.groupBy("cbsa").agg({"x": "max"}).withColumnRenamed("max(x)", "last_x")
-    history = series.join(last, "cbsa").where("x < last_x")
-    held = series.join(last, "cbsa").where("x = last_x").select("cbsa", "y").toPandas().set_index("cbsa")["y"]
-    rows = history.select("cbsa", "year", "qtr", "y").withColumnRenamed("y", "mid")
-    fitted = forecast.forecast_next_quarter(rows.withColumn("low", rows.mid), min_quarters=3).toPandas()
-    fitted = fitted[fitted["method"] == "linear_trend"].set_index("cbsa")
-    common_keys = fitted.index.intersection(held.index)
-    trend_error = np.median(np.abs(fitted.loc[common_keys, "forecast_mid"] - held[common_keys]))
-    naive_error = np.median(np.abs(fitted.loc[common_keys, "last_mid"] - held[common_keys]))
-    assert len(common_keys) > 100
-    assert trend_error <= naive_error * 1.25
+        slope, intercept = np.polyfit(x - x[0], y, 1) if len(part) > 1 else (0.0, y[0])
+        assert math.isclose(row.slope_per_quarter, slope, rel_tol=1e-6, abs_tol=1e-9)
+        forecast_value = intercept + slope * (x[-1] + 1 - x[0])
+        assert math.isclose(row.forecast_mid, forecast_value, rel_tol=1e-6, abs_tol=1e-6)
+        checked += 1
+    assert checked > 100 and not got
+
+
+def test_forecast_beats_naive_on_held_out_quarter(view):
+    table = forecast.forecast_backtest(view).toPandas()
+    areas = forecast.quarterly_series(view).groupBy("cbsa", "STATE").count().where("count > 1")
+    assert len(table) == areas.count() > 100
+    assert table["abs_error"].median() < table["naive_abs_error"].median()
+
+
+def test_states_under_one_code_are_separate_series(spark):
+    # Made-up balance-of-state rows: two states at very different levels, both steady.
+    rows = [
+        (i, "999999", state, 2020 + i // 4, i % 4 + 1, mid - 0.5, mid + 0.5, mid)
+        for i in range(8)
+        for state, mid in (("AA", 2.0), ("BB", 40.0))
+    ]
+    table = spark.createDataFrame(
+        rows, "row_id bigint, cbsa string, STATE string, year bigint, qtr bigint, low double, high double, mid double"
+    )
+    assert anomalies.range_anomaly_flags(table).where("flagged").count() == 0
+    assert {round(r.forecast_mid, 6) for r in forecast.forecast_next_quarter(table).collect()} == {2.0, 40.0}
 
 
 def test_clusters_assign_each_area_to_its_nearest_centre(view):

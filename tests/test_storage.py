@@ -10,7 +10,10 @@ from pyspark.errors import AnalysisException
 
 from panelkit.operators import filters, growth
 from panelkit.plans import growth as growth_plans
-from panelkit.sources import fresh_dir, load_panel, shared_dir, write_csv
+from panelkit.functions import normalize_key
+from panelkit.plans.updates import current_merged_panel, panel_upsert_updates
+from panelkit.sources import fresh_dir, load_panel, read_csv, shared_dir, write_csv
+from panelkit.sources.snapshots import fingerprint, latest_version
 from panelkit.sources.panel import stored_panel
 from panelkit.sources.snapshots import commit_version, committed_versions, latest_version, read_versions
 from tests.conftest import table_dir
@@ -64,3 +67,34 @@ def test_empty_view_gives_empty_report_with_schema(spark):
     assert report.ranked.count() == 0
     assert report.ranked.columns == list(growth.PERCENT_COLUMNS)
     assert report.bucket_counts.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["with space", "accent é", "plain"])
+def test_deliveries_are_recognised_at_any_path(spark, tmp_path, folder):
+    path = tmp_path / folder / "panel.parquet"
+    files = spark.range(20).repartition(10)
+    files.write.parquet(str(path))
+    before = fingerprint(spark, str(path))
+    assert before == fingerprint(spark, str(path)) and before[1] > 0
+    files.write.mode("append").parquet(str(path))
+    assert fingerprint(spark, str(path)) != before
+    parts = tmp_path / folder / "parts"
+    spark.range(20).selectExpr("id", "id % 3 AS k").write.partitionBy("k").parquet(str(parts))
+    assert fingerprint(spark, str(parts))[1] > 0
+
+
+def test_long_codes_and_padded_names_survive(spark, tmp_path):
+    rows = [("12345678901234567", " Padded , AA "), ("12345678901234568", "x"), ("420.0", "y"), ("4.2e2", "z"), ("1.5", "")]
+    table = spark.createDataFrame(rows, "code string, name string")
+    codes = [r[0] for r in table.select(normalize_key("code")).collect()]
+    assert codes == ["12345678901234567", "12345678901234568", "00420", "00420", None]
+    out = write_csv(table, str(tmp_path / "out"))
+    assert {r[1] for r in read_csv(spark, out).collect()} >= {" Padded , AA "}
+
+
+def test_merged_panel_gets_a_new_version(spark, tmp_path):
+    data, table = table_dir("sf0.001"), str(tmp_path / "merged")
+    first = panel_upsert_updates(spark, data, table).count()
+    panel_upsert_updates(spark, data, table)
+    assert latest_version(spark, table)[0] == 1
+    assert current_merged_panel(spark, data, table).count() == first

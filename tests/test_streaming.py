@@ -7,10 +7,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from panelkit.functions import normalize_key
 from panelkit.operators import filters, growth, quality, updates
 from panelkit.sources import load_panel
 from panelkit.sources.panel import normalize_panel, with_raw_text, RAW_TEXT
+from panelkit.sources.snapshots import committed_versions
 from panelkit.streaming.feed import update_counts, updates_to_panel
 from panelkit.streaming.growth import growth_stream
 from panelkit.streaming.ingest import ingest_stream
@@ -83,16 +86,33 @@ def test_feed_applies_once_across_restarts(spark):
     assert_same_rows(again.toPandas(), expected.toPandas(), "idempotent")
 
 
-def test_feed_counts_count_copies_once(spark):
-    landing, files = land_in_chunks("debt_updates", 2)
+def test_feed_is_merged_once_per_drain(spark):
+    landing, files = land_in_chunks("debt_updates", 3)
+    out = tempfile.mkdtemp(prefix="panelkit-feed-")
+    panel = load_panel(spark, os.path.join(table_dir(SCALE), "debt_panel.parquet"))
+    arrive(landing, files)
+    updates_to_panel(spark, landing, panel, out, max_files_per_trigger=1)
+    assert len(committed_versions(spark, f"{out}/winners")) == 3
+    assert len(committed_versions(spark, f"{out}/panel")) == 1
+    updates_to_panel(spark, landing, panel, out, max_files_per_trigger=1)
+    assert len(committed_versions(spark, f"{out}/panel")) == 1
+
+
+def test_feed_counts_ignore_the_order_of_arrival(spark):
+    landing, files = land_in_chunks("debt_updates", 3)
     out = tempfile.mkdtemp(prefix="panelkit-counts-")
-    arrive(landing, files[:1])
+    arrive(landing, files[2:])
     update_counts(spark, landing, out)
-    arrive(landing, files[1:])
-    table = update_counts(spark, landing, out).read("counts")
+    arrive(landing, files[:2])
+    table = update_counts(spark, landing, out, max_files_per_trigger=1).read("counts")
     feed = spark.read.parquet(os.path.join(table_dir(SCALE), "debt_updates.parquet")).dropDuplicates(["update_id"])
-    total = table.groupBy().sum("messages").collect()[0][0]
-    assert total == feed.count()
+    expected = feed.withColumn("cbsa", normalize_key("cbsa")).groupBy("year", "qtr", "op").agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("cbsa").alias("areas"),
+        F.min("reported_at").alias("first_reported"),
+        F.max("reported_at").alias("last_reported"),
+    )
+    assert_same_rows(table.toPandas(), expected.toPandas(), "counts")
 
 
 def test_continuous_job_can_be_stopped(spark):
