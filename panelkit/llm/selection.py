@@ -28,6 +28,7 @@ from panelkit.sources.store import store_table
 BUCKETS = 1 << 18
 SAMPLE = 4000
 SHARPNESS = 20.0
+_TOTAL = -1  # stands for a bucket where the totals are kept
 _REPEATED = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -88,24 +89,26 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> d
                             counts += np.bincount(features.of(listed[start:end])[1], minlength=BUCKETS)
                         seen = np.flatnonzero(counts)
                         yield pd.DataFrame({"model": name, "kind": kind, "bucket": seen, "n": counts[seen]})
-                        yield pd.DataFrame({"model": [name], "kind": [kind], "bucket": [-1], "n": [len(group)]})
+                        total = len(group) if features.once else counts.sum()
+                        yield pd.DataFrame({"model": [name], "kind": [kind], "bucket": [_TOTAL], "n": [total]})
 
     counted = texts.mapInPandas(count, "model string, kind string, bucket bigint, n bigint")
-    table = counted.groupBy("model", "kind", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    is_wanted = F.col("kind") == "wanted"
+    sides = [F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)).alias(n) for c, n in ((is_wanted, "wanted"), (~is_wanted, "other"))]
+    table = store_table(docs.sparkSession, counted.groupBy("model", "bucket").agg(*sides), "ngrams")
+    totals = {r["model"]: r for r in table.where(F.col("bucket") == _TOTAL).collect()}
     weights = {}
     for name, features in MODELS.items():
-        shares = []
-        for kind in ("wanted", name):
-            part = table[(table["model"] == name) & (table["kind"] == kind)]
-            counts, ngrams = np.zeros(BUCKETS), part[part["bucket"] >= 0]
-            counts[ngrams["bucket"].to_numpy(np.int64)] = ngrams["n"]
-            total = part.loc[part["bucket"] < 0, "n"].sum() if features.once else counts.sum()
-            shares.append(counts / total if total else None)
-        if shares[0] is None or shares[1] is None:  # nothing to compare: the model says nothing
-            weights[name] = np.zeros(BUCKETS, np.float32)
-            continue
-        ratio = np.log((shares[0] + features.smoothing) / (shares[1] + features.smoothing))
-        weights[name] = np.where(np.abs(ratio) > features.least_ratio, ratio, 0).astype(np.float32)
+        weights[name] = np.zeros(BUCKETS, np.float32)
+        total = totals.get(name)
+        if total is None or not total["wanted"] or not total["other"]:
+            continue  # nothing to compare: the model says nothing
+        wanted, other = (F.col(c) / F.lit(float(total[c])) + features.smoothing for c in ("wanted", "other"))
+        ratios = table.where((F.col("model") == name) & (F.col("bucket") != _TOTAL)).select(
+            "bucket", F.log(wanted / other).alias("ratio")
+        )
+        for row in ratios.where(F.abs("ratio") > features.least_ratio).toLocalIterator():
+            weights[name][row["bucket"]] = row["ratio"]
     return weights
 
 
