@@ -74,7 +74,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int =
             yield pd.Series(out)
 
     cut = docs.select("doc_id", pieces("text").alias("pieces"))
-    return cut.select("doc_id", F.inline("pieces"))
+    # Every row has a piece; `inline` would tokenize twice, once to filter rows without any.
+    return cut.select("doc_id", F.inline_outer("pieces"))
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH, seed: int = 0) -> DataFrame:
