@@ -139,8 +139,10 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 def labelled_sample(pages: DataFrame, most: int = 500) -> list[str]:
     """At most `most` pages that mark their article with an element of its own, chosen by hash."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html")
-    return [r[0] for r in marked.orderBy(F.xxhash64("html")).limit(most).collect()]
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html", F.xxhash64("html").alias("draw"))
+    # The hashes alone settle which pages are chosen, so each task sends few bytes however many tasks there are.
+    last = marked.select("draw").orderBy("draw").limit(most).agg(F.max("draw")).head()[0]
+    return [r[0] for r in marked.where(F.col("draw") <= last).select("html").limit(most).collect()]
 
 
 def extract_text(page: Column | str, weights: dict[str, float]) -> Column:
