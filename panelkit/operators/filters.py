@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import entity_label, entity_name
+from panelkit.functions.names import LABEL_DASH, MISSING_TEXT
 
 
 def drop_empty_ranges(panel: DataFrame) -> DataFrame:
@@ -65,7 +67,9 @@ def filter_entities(panel: DataFrame, labels: Sequence[str] | DataFrame | None =
     """Keep rows whose `cbsa_label` is selected; no selection (or an empty one) keeps all.
 
     A selection given as a DataFrame of labels is applied as a semi join, so
-    large selections never pass through the Spark driver.
+    large selections never pass through the Spark driver.  Labels end with the
+    area's code, so a list of them also filters on `cbsa`, which the scan of a
+    stored panel can use to skip files.
     """
     if labels is None:
         return panel
@@ -74,7 +78,11 @@ def filter_entities(panel: DataFrame, labels: Sequence[str] | DataFrame | None =
         return panel.join(chosen, "cbsa_label", "left_semi")
     if len(labels) == 0:
         return panel
-    return panel.where(F.col("cbsa_label").isin(list(labels)))
+    codes = {label.rsplit(LABEL_DASH, 1)[-1] for label in labels}
+    known = F.col("cbsa").isin(sorted(codes - {MISSING_TEXT}))
+    if MISSING_TEXT in codes:
+        known = known | F.col("cbsa").isNull()
+    return panel.where(known & F.col("cbsa_label").isin(list(labels)))
 
 
 def require_metric(panel: DataFrame, metric: str = "mid") -> DataFrame:
@@ -89,3 +97,22 @@ def filter_buckets(growth: DataFrame, buckets: Sequence[str] | None = None) -> D
     if len(buckets) == 0:
         return growth.where(F.lit(False))
     return growth.where(F.col("bucket").isin(list(buckets)))
+
+
+@dataclass(frozen=True)
+class Selection:
+    """What a user picked for all report pages at once; None keeps everything.
+
+    `years` is an inclusive range, an empty `quarters` keeps no rows, and an
+    empty list of `labels` keeps every area.
+    """
+
+    years: tuple[int, int] | None = None
+    quarters: Sequence[int] | None = None
+    state: str | None = None
+    labels: Sequence[str] | DataFrame | None = None
+
+    def of(self, view: DataFrame) -> DataFrame:
+        """The selected rows of the default view, labelled."""
+        rows = filter_state(filter_period(view, self.years, self.quarters), self.state)
+        return filter_entities(with_labels(rows), self.labels)

@@ -22,6 +22,7 @@ from panelkit.functions import (
     growth_bucket,
     growth_gap,
     percent,
+    population_column,
     round_half_even,
     time_order,
 )
@@ -302,3 +303,20 @@ def growth_between(
         years.alias("debt_years"),
         cagr("s.value", "e.value", years).alias("debt_cagr"),
     )
+
+
+def quadrant_moves(view: DataFrame, before: tuple[int, int] = (2020, 2021), after: tuple[int, int] = (2021, 2022)) -> DataFrame:
+    """Areas observed in both windows, with their growth quadrant in each.
+
+    A window's population growth runs between the estimates of its two years.
+    Only its direction counts here, so the number of years does not matter.
+    """
+
+    def quadrants(window: tuple[int, int], name: str) -> DataFrame:
+        start, end = (F.col(population_column(year)) for year in window)
+        rows = view.where(F.col("year").between(*window))
+        shifted = rows.withColumns({"POPESTIMATE2020": start, "POPESTIMATE2022": end})
+        return growth_table(shifted).select("cbsa", F.col("bucket").alias(name))
+
+    both = quadrants(before, "bucket_before").join(quadrants(after, "bucket_after"), "cbsa")
+    return both.withColumn("moved", F.col("bucket_before") != F.col("bucket_after"))

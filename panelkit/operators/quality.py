@@ -169,3 +169,24 @@ def series_coverage(view: DataFrame) -> DataFrame:
         span.cast("bigint").alias("span"),
         (span - F.col("observed")).cast("bigint").alias("missing"),
     )
+
+
+def recover_codes(panel: DataFrame) -> DataFrame:
+    """The panel with `candidates` and `recovered_cbsa` for rows without a code (null for the others).
+
+    A row's name points to a code if exactly one code occurs with the same
+    COUNTY and STATE anywhere in the panel.  A missing name points nowhere.
+    """
+    known = panel.where(F.col("cbsa").isNotNull() & F.col("COUNTY").isNotNull())
+    names = known.groupBy(F.col("COUNTY").alias("_county"), F.col("STATE").alias("_state")).agg(
+        F.count_distinct("cbsa").alias("_codes"), F.min("cbsa").alias("_code")
+    )
+    lost = F.col("cbsa").isNull()
+    same = lost & (F.col("COUNTY") == F.col("_county")) & F.col("STATE").eqNullSafe(F.col("_state"))
+    found = panel.join(names, same, "left")
+    return found.withColumns(
+        {
+            "candidates": F.when(lost, F.coalesce("_codes", F.lit(0))).cast("bigint"),
+            "recovered_cbsa": F.when(F.col("_codes") == 1, F.col("_code")),
+        }
+    ).drop("_county", "_state", "_codes", "_code")

@@ -71,10 +71,10 @@ def entity_options(labelled_view: DataFrame) -> DataFrame:
     return with_position(labels, [F.col("cbsa_label").asc()], dtype="int")
 
 
-def first_labels(labelled_view: DataFrame, n: int = 3) -> DataFrame:
+def first_labels(labelled_view: DataFrame, n: int = 3) -> list[str]:
     """The first n labels in code-point order (the default selection)."""
     labels = labelled_view.select("cbsa_label").distinct()
-    return labels.orderBy("cbsa_label").limit(int(n))
+    return [row[0] for row in labels.orderBy("cbsa_label").limit(int(n)).collect()]
 
 
 def preview(view: DataFrame, n: int = 50) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import cagr, entity_name, growth_bucket, growth_gap, midpoint, nan_to_null
@@ -200,3 +200,27 @@ def revision_history(updates: DataFrame) -> DataFrame:
         F.col("_winner.op").alias("winner_op"),
         (F.col("_arrived_last.update_id") == F.col("_winner.update_id")).alias("arrival_order_agrees"),
     )
+
+
+def validity_history(updates: DataFrame) -> DataFrame:
+    """From when to when each message was in force for its area-quarter; others have no row.
+
+    A message takes force on arrival if none issued later has arrived by then,
+    and keeps it until the next one that does.  Messages that arrive together
+    take effect together.
+    """
+    keyed = updates.withColumn("cbsa", normalize_key("cbsa")).where(F.col("cbsa").isNotNull())
+    message = F.struct("reported_at", "update_id", "op", "low", "high")
+    arrivals = keyed.groupBy(*PERIOD_KEY, "received_at").agg(F.max(message).alias("m"))
+    arrived = Window.partitionBy(*PERIOD_KEY).orderBy("received_at")
+    rank = F.struct("m.reported_at", "m.update_id")
+    in_force = arrivals.withColumn("_best", F.max(rank).over(arrived)).where(F.col("_best") == rank)
+    return in_force.select(
+        "m.update_id",
+        *PERIOD_KEY,
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(arrived).alias("valid_to"),
+        "m.op",
+        "m.low",
+        "m.high",
+    )

@@ -165,6 +165,15 @@ def growth_between_periods(
     return growth.growth_between(common.view(spark, data_dir), start, end, "mid")
 
 
+def quadrant_moves(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each area's growth quadrant in 2020-2021 and 2021-2022; also writes how many areas moved between which."""
+    moves = growth.quadrant_moves(common.view(spark, data_dir))
+    out = out or fresh_dir(spark, "quadrant_moves")
+    stored = spark.read.schema(moves.schema).parquet(write_table(moves, f"{out}/areas"))
+    write_csv(stored.groupBy("bucket_before", "bucket_after").count(), f"{out}/counts", ["bucket_before", "bucket_after"])
+    return stored
+
+
 def range_growth_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of the low and high bounds side by side and their spread."""
     return rollups.range_growth_spread(common.view(spark, data_dir))
@@ -273,3 +282,15 @@ e AS (SELECT cbsa, arg_max(mid, row_id) AS debt_end FROM points WHERE year = 202
 SELECT s.cbsa, '2020-Q1' AS start_period, '2022-Q4' AS end_period, debt_start, debt_end,
        2.75 AS debt_years, {common.cagr_sql('debt_start', 'debt_end', '2.75')} AS debt_cagr
 FROM s JOIN e ON s.cbsa = e.cbsa"""
+
+
+QUADRANT_MOVES_SQL = f"""WITH {_N},
+early AS (
+  SELECT * REPLACE (POPESTIMATE2021 AS POPESTIMATE2022) FROM v WHERE year IN (2020, 2021)
+),
+late AS (
+  SELECT * REPLACE (POPESTIMATE2021 AS POPESTIMATE2020) FROM v WHERE year IN (2021, 2022)
+),
+{common.growth_sql('early', name='g1')}, {common.growth_sql('late', name='g2')}
+SELECT g1.cbsa, g1.bucket AS bucket_before, g2.bucket AS bucket_after, g1.bucket <> g2.bucket AS moved
+FROM g1 JOIN g2 ON g1.cbsa = g2.cbsa"""

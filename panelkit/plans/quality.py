@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.operators import quality
 from panelkit.plans import common
@@ -57,6 +58,20 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_coverage(common.view(spark, data_dir))
 
 
+def recover_area_codes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rows without a usable code and the code that their name points to.
+
+    Also stores the whole panel with the recovered codes filled in, under `panel` in `out`.
+    """
+    out = out or fresh_dir(spark, "recovered_codes")
+    found = quality.recover_codes(common.panel_with_raw_text(spark, data_dir))
+    stored = spark.read.schema(found.schema).parquet(write_table(found, f"{out}/found"))
+    filled = stored.withColumn("cbsa", F.coalesce("cbsa", "recovered_cbsa"))
+    write_table(filled.select(*common.panel(spark, data_dir).columns), f"{out}/panel")
+    lost = stored.where(F.col("cbsa").isNull())
+    return lost.select("row_id", "raw_cbsa", "COUNTY", "STATE", "candidates", "recovered_cbsa")
+
+
 # Reference SQL (DuckDB) for the reports above.
 _N = common.NORMALIZED_PANEL_SQL
 
@@ -136,3 +151,10 @@ pairs AS (
 ),
 counted AS (SELECT *, count(*) OVER (PARTITION BY name) AS keys FROM pairs)
 SELECT name, cbsa, rows, keys FROM counted WHERE keys >= 2"""
+
+RECOVER_AREA_CODES_SQL = f"""WITH {_N}
+SELECT l.row_id, p.cbsa AS raw_cbsa, l.COUNTY, l.STATE, count(DISTINCT k.cbsa) AS candidates,
+       CASE WHEN count(DISTINCT k.cbsa) = 1 THEN min(k.cbsa) END AS recovered_cbsa
+FROM n l JOIN debt_panel p ON p.row_id = l.row_id
+LEFT JOIN n k ON k.cbsa IS NOT NULL AND k.COUNTY = l.COUNTY AND k.STATE IS NOT DISTINCT FROM l.STATE
+WHERE l.cbsa IS NULL GROUP BY l.row_id, p.cbsa, l.COUNTY, l.STATE"""

@@ -32,6 +32,11 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.revision_history(common.updates(spark, data_dir))
 
 
+def update_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which message was in force from when to when, for looking up any past reporting date."""
+    return updates.validity_history(common.updates(spark, data_dir))
+
+
 def _merged(spark: SparkSession, data_dir: str, received_by=None) -> DataFrame:
     winners = updates.latest_updates(common.updates(spark, data_dir), received_by)
     return updates.apply_updates(common.panel(spark, data_dir), winners)
@@ -231,3 +236,17 @@ stats AS (
 SELECT cbsa, year, qtr, messages, distinct_values, first_reported, last_reported,
        winner_update_id, winner_op, arrived_last = winner_update_id AS arrival_order_agrees
 FROM stats"""
+
+UPDATE_VALIDITY_HISTORY_SQL = f"""WITH feed AS (
+  SELECT DISTINCT * REPLACE ({common.key_sql('cbsa')} AS cbsa) FROM debt_updates
+),
+in_force AS (
+  SELECT * FROM feed f WHERE cbsa IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM feed o
+    WHERE o.cbsa = f.cbsa AND o.year = f.year AND o.qtr = f.qtr AND o.received_at <= f.received_at
+      AND (o.reported_at, o.update_id) > (f.reported_at, f.update_id)
+  )
+)
+SELECT update_id, cbsa, year, qtr, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY cbsa, year, qtr ORDER BY received_at) AS valid_to, op, low, high
+FROM in_force"""

@@ -13,7 +13,7 @@ ABS_TOL = 1e-12
 
 
 def _cell(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -29,8 +29,6 @@ def _cell(value):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
         return value
-    if value is pd.NA or value is pd.NaT:
-        return None
     return value
 
 
