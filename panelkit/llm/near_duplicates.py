@@ -21,7 +21,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.words import batches, hash_words, mix, shingles
@@ -98,14 +98,15 @@ def signatures(docs: DataFrame) -> DataFrame:
 def in_cells(rows: DataFrame, key: str, order: str, block: int) -> DataFrame:
     """Add `cell`, `part` (0 or 1) and `paired` to rows that share a `key` with others; the rest is left out.
 
-    The rows of a key are cut into blocks of at most `block`.  Each block has a
-    cell of its own and one with every other block, where `paired` is true.
+    The rows of a key are dealt by the hash of `order` into blocks of about `block`
+    rows.  Each block has a cell of its own and one with every other block, where
+    `paired` is true.  Keys are counted with partial sums and the counts joined
+    back, so no task has to hold all rows of a frequent key.
     """
-    same = Window.partitionBy(key)
-    number = F.row_number().over(same.orderBy(order)) - 1
-    counted = rows.withColumn("_n", F.count("*").over(same)).withColumn("_block", F.floor(number / block)).where("_n > 1")
-    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / block)))
-    met = counted.withColumn("_other", others)
+    counts = rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    blocks = F.ceil(F.col("_n") / block)
+    counted = rows.join(counts, key).withColumn("_block", F.pmod(F.xxhash64(F.lit(block), order), blocks))
+    met = counted.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
     return met.select(
         *rows.columns,
         F.xxhash64(key, F.least("_block", "_other"), F.greatest("_block", "_other")).alias("cell"),
