@@ -113,9 +113,10 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     tokens = page_tokens(page or "")
     best, total, first, run = 0.0, 0.0, 0, (0, 0)
     for i, (kind, text, ignored, _) in enumerate(tokens):
-        if kind[0] == "#":
-            words = len(text.split())
-            score = -words if ignored else words * weights.get(kind, 1.0)
+        if ignored:  # left out of the text anyway, so it must not part what stands before and after it
+            score = 0.0
+        elif kind[0] == "#":
+            score = len(text.split()) * weights.get(kind, 1.0)
         else:
             score = weights.get(kind, -0.5)
         if total <= 0:

@@ -159,6 +159,11 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     )
     assert pages.main_text(page, weights) == "News & more\nMany words of an article here.\nSecond part of it."
     assert [pages.main_text(p, weights) for p in ("", None, "<", "<p>")] == ["", "", "<", ""]
+    # A made-up article with long asides after a short introduction and before a short last paragraph.
+    aside = f"<aside><h3>More</h3><p>{'Read <a>this</a> as well. ' * 40}</p></aside>"
+    middle = "The long middle part goes on. " * 5
+    page = f"<article><h1>Title</h1><p>A short introduction.</p>{aside}<p>{middle}</p>{aside}<p>These are the last words.</p></article>"
+    assert pages.main_text(page, weights) == f"Title\nA short introduction.\n{middle.strip()}\nThese are the last words."
 
 
 def test_water_filling(spark):
