@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import pandas as pd
@@ -28,6 +28,15 @@ _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
+_NUMBER = re.compile(r"\d+")
+# First digits and lengths of the numbers that card networks issue.
+_CARD_NETWORKS = re.compile(
+    r"4(?:\d{12}|\d{15}|\d{18})|5[1-5]\d{14}|2[2-7]\d{14,17}|3[47]\d{13}|3[05689]\d{12,17}"
+    r"|(?:5[06-9]|6\d)\d{11,17}|8[12]\d{14}|9792\d{12}|1\d{14}",
+    re.A,
+)
+# How card numbers are written: in one piece or in the groups printed on cards, which a row of years resembles.
+_CARD_FORM = re.compile(r"\d{13,19}|(?!19|20)\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})", re.A)
 
 
 def permute(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -108,6 +117,32 @@ def _card(found: str, key: bytes) -> str | None:
     return _fill(found, body + check_digit(body))
 
 
+def _card_places(text: str, begin: int, end: int) -> Iterator[tuple[int, int]]:
+    """Where a card number may stand in a run of digits: the whole run, then its parts, longest first.
+
+    An expiry date, a security code or another number can stand right beside a
+    card number.  Parts begin and end at separators.  As many parts of an ordinary row
+    of numbers have a valid check digit by chance, a part must also be written
+    like a card number, or have the first digits and length of a card network and
+    no group but its last shorter than three digits.
+    """
+    yield begin, end
+    groups = [m.span() for m in _NUMBER.finditer(text, begin, end)]
+    parts = []
+    for i, (first, _) in enumerate(groups):
+        digits = ""
+        for start, stop in groups[i : i + 19]:
+            digits += text[start:stop]
+            if len(digits) > 19:
+                break
+            if _CARD_NETWORKS.fullmatch(digits) or _CARD_FORM.fullmatch(text, first, stop):
+                parts.append((-len(digits), first, stop))
+            if stop - start < 3:
+                break
+    for _, first, stop in sorted(parts):
+        yield first, stop
+
+
 def _phone(found: str, key: bytes) -> str | None:
     """Numbers with an area code in brackets or a country code; the country code stays."""
     code = re.match(r"\+\d{1,3}(?=[ .(-])", found)
@@ -203,7 +238,7 @@ _KINDS: list[tuple[tuple[str, ...], re.Pattern[str], Callable[[str, bytes], str
         _secret,
     ),
     ((), re.compile(r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"), _bank_account),
-    ((), re.compile(r"(?<![\d.-])(\d(?:[ -]?\d){12,18})(?![\d-]|\.\d)"), _card),
+    ((), re.compile(r"(?<![\d.-])(\d(?:[ -]?\d){12,})(?![\d-]|\.\d)"), _card),
     ((), re.compile(r"(?<![\d.])(\d{1,3}(?:\.\d{1,3}){3})(?![\d]|\.\d)"), _network_address),
     ((), re.compile(r"(?<![\d-])(\d{3}-\d{2}-\d{4})(?![\d-])"), _social_security),
     ((), re.compile(r"(?<!\d)(\d{4}-\d{2}-\d{2})(?!\d)"), _date("ymd")),
@@ -231,11 +266,11 @@ def pseudonymise(text: str | None, key: bytes) -> str | None:
     taken = bytearray(len(text)) if kinds else b""
     for pattern, make in kinds:
         for match in pattern.finditer(text):
-            begin, end = match.span(1)
-            pseudonym = None if any(taken[begin:end]) else make(text[begin:end], key)
-            if pseudonym is not None:
-                taken[begin:end] = b"\x01" * (end - begin)
-                found.append((begin, end, pseudonym))
+            for begin, end in _card_places(text, *match.span(1)) if make is _card else [match.span(1)]:
+                pseudonym = None if any(taken[begin:end]) else make(text[begin:end], key)
+                if pseudonym is not None:
+                    taken[begin:end] = b"\x01" * (end - begin)
+                    found.append((begin, end, pseudonym))
     parts, at = [], 0
     for begin, end, pseudonym in sorted(found):
         parts += [text[at:begin], pseudonym]

@@ -144,6 +144,21 @@ def test_pseudonyms_keep_format_and_links():
         assert pseudonyms.pseudonymise(kept, key) == kept
 
 
+def test_card_numbers_beside_other_numbers():
+    key = b"k" * 32
+    # Made-up sentences around well-known test card numbers and an invented one of no card network.
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4111111111111111", "7536784127813050"]
+    new = {card: pseudonyms.pseudonymise(card, key) for card in cards}
+    for card in cards:
+        assert new[card] != card
+        for form in ("{} 12/25", "{} 123 ok", "{} 12/25 123", "no 7 {}", "12/25 {}", "2024 {} 1234 56", "{0} {0}", "{} 1 2 3 4 5 6 7 8"):
+            assert pseudonyms.pseudonymise(form.format(card), key) == form.format(new[card]), form.format(card)
+    dated = pseudonyms.pseudonymise("4111 1111 1111 1111 2021-02-28", key)
+    assert dated == f"{new[cards[0]]} {pseudonyms.pseudonymise('2021-02-28', key)}"
+    years = " ".join(map(str, range(1990, 2030)))
+    assert pseudonyms.pseudonymise(years, key) == years
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     pages_table = spark.read.parquet(os.path.join(table_dir("sf0.01"), "pages.parquet")).toPandas()["html"].tolist()
     weights = pages.learn_weights(pages_table[:100])
