@@ -186,19 +186,38 @@ def _bank_account(found: str, key: bytes) -> str | None:
     return "".join(c if c == " " else next(rest) for c in found)
 
 
-def _date(order: str) -> Callable[[str, bytes], str | None]:
-    def pseudonym(found: str, key: bytes) -> str | None:
-        numbers = dict(zip(order, map(int, re.findall(r"\d+", found))))
+def _read_date(numbers: list[int], orders: tuple[str, ...]) -> tuple[str, int] | None:
+    """The first of `orders` in which the numbers are a date, and its day counted from the first one."""
+    for order in orders:
+        parts = dict(zip(order, numbers))
         try:
-            day = datetime.date(numbers["y"], numbers["m"], numbers["d"]).toordinal() - _FIRST_DAY
+            day = datetime.date(parts["y"], parts["m"], parts["d"]).toordinal() - _FIRST_DAY
         except ValueError:
+            continue
+        if 0 <= day < _DAYS:
+            return order, day
+    return None
+
+
+def _date(*orders: str) -> Callable[[str, bytes], str | None]:
+    """Dates in the first of `orders` that fits.
+
+    The pseudonym is read in the same order as the date it stands for, so no two dates share one.
+    """
+
+    def pseudonym(found: str, key: bytes) -> str | None:
+        read = _read_date([int(n) for n in re.findall(r"\d+", found)], orders)
+        if read is None:
             return None
-        if not 0 <= day < _DAYS:
-            return None
-        other = datetime.date.fromordinal(_FIRST_DAY + permute(day, _DAYS, key, "date"))
-        parts = {"y": f"{other.year:04d}", "m": f"{other.month:02d}", "d": f"{other.day:02d}"}
+        order, day = read
+        while True:
+            day = permute(day, _DAYS, key, "date")
+            other = datetime.date.fromordinal(_FIRST_DAY + day)
+            parts = {"y": other.year, "m": other.month, "d": other.day}
+            if _read_date([parts[p] for p in order], orders) == (order, day):
+                break
         rest = iter(order)
-        return re.sub(r"\d+", lambda _: parts[next(rest)], found)
+        return re.sub(r"\d+", lambda _: f"{parts[next(rest)]:02d}", found)
 
     return pseudonym
 
@@ -243,7 +262,7 @@ _KINDS: list[tuple[tuple[str, ...], re.Pattern[str], Callable[[str, bytes], str
     ((), re.compile(r"(?<![\d-])(\d{3}-\d{2}-\d{4})(?![\d-])"), _social_security),
     ((), re.compile(r"(?<!\d)(\d{4}-\d{2}-\d{2})(?!\d)"), _date("ymd")),
     ((), re.compile(r"(?<!\d)(\d{1,2}\.\d{1,2}\.\d{4})(?!\d)"), _date("dmy")),
-    ((), re.compile(r"(?<!\d)(\d{1,2}/\d{1,2}/\d{4})(?!\d)"), _date("mdy")),
+    ((), re.compile(r"(?<!\d)(\d{1,2}/\d{1,2}/\d{4})(?!\d)"), _date("mdy", "dmy")),
     (
         (),
         re.compile(

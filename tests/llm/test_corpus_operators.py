@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import html
 import os
 import random
@@ -159,6 +160,17 @@ def test_card_numbers_beside_other_numbers():
     assert pseudonyms.pseudonymise(years, key) == years
 
 
+def test_dates_with_slashes_in_either_order():
+    key = b"k" * 32
+    days = [datetime.date(2020, 1, 1) + datetime.timedelta(i) for i in range(366)]
+    written = {d.strftime(form) for d in days for form in ("%m/%d/%Y", "%d/%m/%Y")}
+    new = {date: pseudonyms.pseudonymise(date, key) for date in written}
+    assert all(date != other for date, other in new.items()) and len(set(new.values())) == len(written)
+    for date, other in new.items():
+        datetime.datetime.strptime(other, "%d/%m/%Y" if int(date[:2]) > 12 else "%m/%d/%Y")
+    assert pseudonyms.pseudonymise("31/02/2020 and 13/13/2020", key) == "31/02/2020 and 13/13/2020"
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     pages_table = spark.read.parquet(os.path.join(table_dir("sf0.01"), "pages.parquet")).toPandas()["html"].tolist()
     weights = pages.learn_weights(pages_table[:100])
