@@ -274,11 +274,16 @@ def _connected(bunches: DataFrame) -> DataFrame:
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without near-duplicates: of each class only the row with the smallest doc_id stays.
 
-    If rows repeat that id, one of them stays.  Rows without an id stay as they are.
+    Rows are told apart by id and text, so different texts that share an id are
+    judged each on its own.  Of rows that repeat both, one stays.  Rows without
+    an id stay as they are.
     """
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.join(first, docs["doc_id"] == first["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = docs.where(F.col("doc_id").isNotNull()).withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    named = classes.select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row")
+    first = named.groupBy("class_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row")).select("_row")
+    kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

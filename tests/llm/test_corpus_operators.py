@@ -234,6 +234,14 @@ def test_near_duplicates_equal_brute_force(docs, texts, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    # Made-up texts: the second nearly equals the first, the third has its id but other words.
+    one, other = " ".join(f"a{i}" for i in range(80)), " ".join(f"b{i}" for i in range(80))
+    rows = [(3, one), (7, one + " end"), (7, other), (7, other), (9, other + " end"), (None, one)]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in kept} == {(3, one), (7, other), (None, one)} and len(kept) == 3
+
+
 def test_large_buckets_meet_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", 7)
     monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", 5)
