@@ -4,8 +4,9 @@ The ring is cut into a fixed number of arcs and every shard owns many virtual
 nodes on it.  A document belongs to the arc its id hashes to, and to the next
 virtual node clockwise.  No shard takes more than its even share of the bytes
 plus a small slack: what overflows a full shard continues clockwise to the next
-node whose shard has room.  So balance is guaranteed, and adding a shard moves
-little more than what it takes over.
+node whose shard has room.  So balance is guaranteed.  Adding a shard moves what
+it takes over and, since nearly every shard is full, some of the overflow between
+the others as well; how much is not bounded.
 
 Which bytes of which arc go where is settled on the sums per arc.  Their number
 is a property of the ring, not of the data, so that one short table is the only
