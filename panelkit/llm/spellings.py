@@ -86,10 +86,10 @@ def _near_words(tile: pd.DataFrame) -> pd.DataFrame:
     for side, other, links in ((left, right, near), (right, left, near.T))[: 1 + paired]:
         count = links.sum(axis=1)
         some = np.flatnonzero(count)
-        best = other.iloc[links[some].argmax(axis=1)]  # rows are in the order in which forms are preferred
-        columns = {"word": side["word"].to_numpy()[some], "n_near": count[some]}
-        found.append(pd.DataFrame({**columns, "order": best["order"].to_numpy(), "form": best["word"].to_numpy()}))
-    return pd.concat(found, ignore_index=True)
+        best = links[some].argmax(axis=1)  # rows are in the order in which forms are preferred
+        names = side["word"].to_numpy(object)[some], other["word"].to_numpy(object)[best]
+        found.append((names[0], count[some], other["order"].to_numpy()[best], names[1]))
+    return pd.DataFrame(dict(zip(("word", "n_near", "order", "form"), map(np.concatenate, zip(*found)))))
 
 
 def _walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,11 +112,12 @@ def _tiles(frame: pd.DataFrame, whole: bool) -> Iterator[pd.DataFrame]:
     edges = [*(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), *([len(cells)] if whole else [])]
     begin, until = 0, 0
     for edge in edges:
-        if until > begin and edge - begin > TILE:
+        paired = frame["paired"].iat[edge - 1]  # two blocks of a large group, which stay on their own
+        if until > begin and (paired or edge - begin > TILE):
             yield _near_words(frame.iloc[begin:until])
             begin = until
         until = edge
-        if frame["paired"].iat[edge - 1] or until - begin > TILE:
+        if paired:
             yield _near_words(frame.iloc[begin:until])
             begin = until
     if until > begin:
