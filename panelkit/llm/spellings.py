@@ -100,10 +100,10 @@ def _walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rest.append(frame)
             continue
         frame = pd.concat([*rest, frame], ignore_index=True)
-        yield from _tiles(frame, whole=False)
+        yield from filter(len, _tiles(frame, whole=False))
         rest = [frame[frame["cell"] == frame["cell"].iloc[-1]]]
     if rest:
-        yield from _tiles(pd.concat(rest, ignore_index=True), whole=True)
+        yield from filter(len, _tiles(pd.concat(rest, ignore_index=True), whole=True))
 
 
 def _tiles(frame: pd.DataFrame, whole: bool) -> Iterator[pd.DataFrame]:
