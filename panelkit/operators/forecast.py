@@ -95,3 +95,58 @@ def forecast_backtest(view: DataFrame, metric: str = "mid") -> DataFrame:
         F.abs(forecast - F.col("held.y")).alias("abs_error"),
         F.abs(F.col("last.y") - F.col("held.y")).alias("naive_abs_error"),
     )
+
+
+# Quarters of history at which the fitted line and the last value count alike.
+_EVEN_QUARTERS = 4
+
+
+def _damped_line(target: Column, known: Column) -> Column:
+    """Forecast for quarter `target` from the rows where `known`, between the line through the logarithms and the last value.
+
+    A short history hardly tells its slope, so the line's weight grows with the number of quarters.
+    """
+    x, y = F.when(known, F.col("q").cast("double")), F.when(known, F.log("value"))
+    n = F.count(y)
+    line = F.avg(y) + F.coalesce(F.regr_slope(y, x), F.lit(0.0)) * (target - F.avg(x))
+    last = F.log(F.max(F.when(known, F.struct("q", "value")))["value"])
+    return F.exp((n * line + _EVEN_QUARTERS * last) / (n + _EVEN_QUARTERS))
+
+
+def area_forecasts(values: DataFrame) -> DataFrame:
+    """Next-quarter forecast of every area (STATE, cbsa) that has a value in the latest quarter of `values`.
+
+    `values` has a positive value per area and quarter number `q`.  `held_forecast` forecasts the latest quarter
+    itself from the earlier ones, for areas that also have the quarter before; `held_last` is that quarter's
+    value.  Both are null for other areas.
+    """
+    latest = F.lit(values.agg(F.max("q")).head()[0]).cast("bigint")
+    q = F.col("q")
+    found = values.groupBy("STATE", "cbsa").agg(
+        _damped_line(latest + 1, F.lit(True)).alias("forecast"),
+        _damped_line(latest, q < latest).alias("held_forecast"),
+        F.max(F.when(q == latest - 1, F.col("value"))).alias("held_last"),
+        F.max(F.when(q == latest, F.col("value"))).alias("last"),
+    )
+    return found.where("last is not null").select(
+        "STATE",
+        "cbsa",
+        period_label(F.floor(latest / 4).cast("bigint"), latest % 4 + 1).alias("period"),
+        "last",
+        "forecast",
+        F.when(F.col("held_last").isNotNull(), F.col("held_forecast")).alias("held_forecast"),
+        "held_last",
+    )
+
+
+def state_forecast(areas: DataFrame) -> DataFrame:
+    """The area forecasts summed up per state, beside the same sums for the held-out quarter."""
+    held = F.when(F.col("held_last").isNotNull(), F.col("last"))
+    return areas.groupBy("STATE", "period").agg(
+        F.count("*").alias("areas"),
+        F.sum("last").alias("last_sum"),
+        F.sum("forecast").alias("forecast"),
+        F.sum("held_forecast").alias("held_forecast"),
+        F.sum("held_last").alias("held_last"),
+        F.sum(held).alias("held_actual"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import quality
+from panelkit.operators import name_typos, quality
 from panelkit.plans import common
 from panelkit.sources import fresh_dir, write_table
 
@@ -72,6 +72,11 @@ def recover_area_codes(spark: SparkSession, data_dir: str, out: str | None = Non
     return lost.select("row_id", "raw_cbsa", "COUNTY", "STATE", "candidates", "recovered_cbsa")
 
 
+def misspelled_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area names of one state that a single typing error separates, which splits an area's trend in two."""
+    return name_typos.misspelled_names(common.panel(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the reports above.
 _N = common.NORMALIZED_PANEL_SQL
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import series
+from panelkit.operators import forecast, series
 from panelkit.plans import common
+from panelkit.sources import fresh_dir, write_table
 
 
 def state_debt_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,17 @@ def growth_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.growth_turning_points(common.view(spark, data_dir))
 
 
+def state_forecast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every state's debt midpoint for the next quarter, as the sum of its areas' forecasts.
+
+    The area forecasts are written under `out/areas`.
+    """
+    known = common.view(spark, data_dir).where("cbsa is not null and STATE is not null")
+    areas = forecast.area_forecasts(series.quarterly_values(known, "STATE", "cbsa"))
+    path = write_table(areas, f"{out or fresh_dir(spark, 'state_forecast')}/areas")
+    return forecast.state_forecast(spark.read.schema(areas.schema).parquet(path))
+
+
 # Reference SQL (DuckDB) for the reports above, with joins on calendar quarters instead of windows.
 _N = common.NORMALIZED_PANEL_SQL
 _USABLE = "qtr BETWEEN 1 AND 4 AND isfinite(mid) AND mid > 0"

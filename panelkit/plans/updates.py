@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import population, updates
+from panelkit.operators import completeness, population, updates
 from panelkit.operators.filters import default_view
 from panelkit.plans import common
 from panelkit.sources import fresh_dir, shared_dir, write_table
@@ -114,6 +114,11 @@ def population_refreshed_growth(spark: SparkSession, data_dir: str) -> DataFrame
     return population.refreshed_growth(view, common.estimates(spark, data_dir))
 
 
+def quarter_completeness(spark: SparkSession, data_dir: str, as_of: tuple[int, int] = (2023, 4)) -> DataFrame:
+    """How much of the feed for each quarter had arrived by the end of quarter `as_of`."""
+    return completeness.quarter_completeness(common.updates(spark, data_dir), as_of)
+
+
 # Reference SQL (DuckDB) for the reports above.
 _N = common.NORMALIZED_PANEL_SQL
 _MERGED_COLUMNS = "row_id, update_id, cbsa, year, qtr, low, high, mid"
@@ -250,3 +255,26 @@ in_force AS (
 SELECT update_id, cbsa, year, qtr, received_at AS valid_from,
        lead(received_at) OVER (PARTITION BY cbsa, year, qtr ORDER BY received_at) AS valid_to, op, low, high
 FROM in_force"""
+
+QUARTER_COMPLETENESS_SQL = """WITH m AS (
+  SELECT DISTINCT update_id, year, qtr, year * 4 + qtr AS q,
+         date_part('year', received_at) * 4 + date_part('quarter', received_at) AS r FROM debt_updates
+),
+used AS (SELECT * FROM m WHERE r > q),
+quarters AS (
+  SELECT year, qtr, q, 2023 * 4 + 4 - q AS age, count(*) FILTER (WHERE r <= 2023 * 4 + 4) AS received,
+         count(*) FILTER (WHERE r > 2023 * 4 + 4) AS arrived_later
+  FROM used GROUP BY year, qtr, q HAVING received > 0
+),
+steps AS (
+  SELECT a.age, count(*) FILTER (WHERE u.r - u.q <= a.age + 1) AS later, count(*) FILTER (WHERE u.r - u.q <= a.age) AS earlier
+  FROM (SELECT unnest(generate_series(1, (SELECT max(age) - 1 FROM quarters))) AS age) a
+  JOIN quarters o ON o.age >= a.age + 1 JOIN used u ON u.q = o.q GROUP BY a.age
+),
+totals AS (
+  SELECT k.year, k.qtr, k.received, k.arrived_later,
+         CASE WHEN count(s.age) FILTER (WHERE s.earlier = 0) > 0 THEN NULL
+              ELSE k.received * coalesce(product(CAST(s.later AS DOUBLE) / nullif(s.earlier, 0)), 1) END AS expected
+  FROM quarters k LEFT JOIN steps s ON s.age >= k.age GROUP BY k.year, k.qtr, k.received, k.arrived_later
+)
+SELECT year, qtr, received, CAST(expected AS DOUBLE) AS expected, received / expected AS completeness, arrived_later FROM totals"""
