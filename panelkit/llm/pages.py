@@ -43,6 +43,8 @@ _OUTSIDE_NAMES = re.compile(
     r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+# Names that say what an element has or lacks, such as has-sidebar or no-comments, not what it is.
+_ABOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.I)
 _ARTICLE = ("article", "main")
 
 
@@ -78,7 +80,7 @@ def page_tokens(page: str) -> list[tuple[str, str, bool, bool]]:
                     break
         else:
             names = " ".join(x for found in _NAMES.findall(match[4] or "") for x in found if x)
-            outside = name in _OUTSIDE or (name == "header" and not inside) or bool(_OUTSIDE_NAMES.search(names))
+            outside = name in _OUTSIDE or (name == "header" and not inside) or bool(_OUTSIDE_NAMES.search(_ABOUT.sub("", names)))
             outside = outside and name not in ("html", "body", *_ARTICLE)
             kind = f"{name}.{names.split()[0].lower()}" if names else name
             if name == "p" and open_elements[-1][0] == "p":
@@ -94,10 +96,15 @@ def page_tokens(page: str) -> list[tuple[str, str, bool, bool]]:
 
 
 def learn_weights(pages: Iterable[str]) -> dict[str, float]:
-    """Log-odds of tags and of words per element, from pages that mark their article themselves."""
+    """Log-odds of tags and of words per element, from pages that mark their article themselves.
+
+    Parts that are never article text say nothing here: links and lists fill menus, but articles have them too.
+    """
     inside, outside = Counter(), Counter()
     for page in pages:
-        for kind, text, _, within in page_tokens(page):
+        for kind, text, ignored, within in page_tokens(page):
+            if ignored:
+                continue
             (inside if within else outside)[kind] += len(text.split()) if kind[0] == "#" else 1
     weights = {}
     totals = sum(inside.values()) + 1, sum(outside.values()) + 1
@@ -147,7 +154,10 @@ def labelled_sample(pages: DataFrame, most: int = 500) -> list[str]:
 
 
 def extract_text(page: Column | str, weights: dict[str, float]) -> Column:
-    """The main text of each page; a null or empty page has an empty text."""
+    """The main text of each page; a null or empty page has an empty text.
+
+    Every row is read on its own, repeated or not; an empty table gives an empty one.
+    """
 
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:

@@ -29,6 +29,8 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 _NUMBER = re.compile(r"\d+")
+_GROUP = re.compile("[^ ]+")
+_COUNTRY = re.compile(r"[A-Z]{2}\d{2}", re.A)
 # First digits and lengths of the numbers that card networks issue.
 _CARD_NETWORKS = re.compile(
     r"4(?:\d{12}|\d{15}|\d{18})|5[1-5]\d{14}|2[2-7]\d{14,17}|3[47]\d{13}|3[05689]\d{12,17}"
@@ -186,6 +188,19 @@ def _bank_account(found: str, key: bytes) -> str | None:
     return "".join(c if c == " " else next(rest) for c in found)
 
 
+def _account_places(text: str, begin: int, end: int) -> Iterator[tuple[int, int]]:
+    """Where an account number may stand in a row of codes: from each country code to each space after it, longest first.
+
+    Capitalised words and other codes beside an account number look like parts of it.
+    """
+    groups = [m.span() for m in _GROUP.finditer(text, begin, end)]
+    for i, (first, _) in enumerate(groups):
+        if _COUNTRY.match(text, first, end):
+            # An account number has at most 34 letters and digits, so at most as many groups.
+            for _, last in reversed(groups[i : i + 34]):
+                yield first, last
+
+
 def _read_date(numbers: list[int], orders: tuple[str, ...]) -> tuple[str, int] | None:
     """The first of `orders` in which the numbers are a date, and its day counted from the first one."""
     for order in orders:
@@ -246,7 +261,9 @@ _KINDS: list[tuple[tuple[str, ...], re.Pattern[str], Callable[[str, bytes], str
     (
         ("=", ":"),
         re.compile(
-            r"""\b(?:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|auth)["']?\s{0,3}[=:]\s{0,3}["']?([\w/+.-]{6,})""",
+            # After a colon a plain word is prose, unless it is quoted or holds a digit or a capital after a small letter.
+            r"""\b(?:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|auth)["']?\s{0,3}"""
+            r"""(?:=\s{0,3}["']?|:\s{0,3}(?:["']|(?=[\w/+.-]*\d|(?-i:[\w/+.-]*[a-z][\w/+.-]*[A-Z]))))([\w/+.-]{6,})""",
             re.I | re.A,
         ),
         _secret,
@@ -256,7 +273,7 @@ _KINDS: list[tuple[tuple[str, ...], re.Pattern[str], Callable[[str, bytes], str
         re.compile(r"\b((?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9]{20,})\b"),
         _secret,
     ),
-    ((), re.compile(r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"), _bank_account),
+    ((), re.compile(r"\b([A-Z]{2}\d{2}[A-Z0-9]*(?: [A-Z0-9]+)*)\b", re.A), _bank_account),
     ((), re.compile(r"(?<![\d.-])(\d(?:[ -]?\d){12,})(?![\d-]|\.\d)"), _card),
     ((), re.compile(r"(?<![\d.])(\d{1,3}(?:\.\d{1,3}){3})(?![\d]|\.\d)"), _network_address),
     ((), re.compile(r"(?<![\d-])(\d{3}-\d{2}-\d{4})(?![\d-])"), _social_security),
@@ -272,6 +289,8 @@ _KINDS: list[tuple[tuple[str, ...], re.Pattern[str], Callable[[str, bytes], str
         _phone,
     ),
 ]
+# Kinds of which a match can hold more than the value itself.
+_PLACES = {_card: _card_places, _bank_account: _account_places}
 _DIGIT = re.compile(r"\d", re.A)
 
 
@@ -285,7 +304,7 @@ def pseudonymise(text: str | None, key: bytes) -> str | None:
     taken = bytearray(len(text)) if kinds else b""
     for pattern, make in kinds:
         for match in pattern.finditer(text):
-            for begin, end in _card_places(text, *match.span(1)) if make is _card else [match.span(1)]:
+            for begin, end in _PLACES[make](text, *match.span(1)) if make in _PLACES else [match.span(1)]:
                 pseudonym = None if any(taken[begin:end]) else make(text[begin:end], key)
                 if pseudonym is not None:
                     taken[begin:end] = b"\x01" * (end - begin)

@@ -193,6 +193,43 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert pages.main_text(page, weights) == f"Title\nA short introduction.\n{middle.strip()}\nThese are the last words."
 
 
+def test_articles_keep_links_lists_and_tables(spark):
+    weights = pages.learn_weights(r[0] for r in spark.read.parquet(os.path.join(table_dir("sf0.01"), "pages.parquet")).select("html").collect())
+    # A made-up page whose wrappers name what they have or lack.
+    page = (
+        '<body class="with-nav"><nav class="main-nav"><a href=x>Home</a> <a>Shop now</a></nav><div class="content has-sidebar">'
+        '<article class="post no-comments"><h1>Title</h1><p>See <a href=a>this link</a> and <a>that\none</a>.</p>'
+        "<ul><li>one</li><li><a>two</a></li></ul><table><tr><td>a</td></tr><tr><td>b</td></tr></table>"
+        f"<p>{'Many words here. ' * 20}</p><p>The end.</p></article></div>"
+        '<div class="site-footer"><a>Imprint</a> and other words</div></body>'
+    )
+    expected = ["Title", "See this link and that one.", "one", "two", "a", "b", ("Many words here. " * 20).strip(), "The end."]
+    assert pages.main_text(page, weights) == "\n".join(expected)
+    none = spark.createDataFrame([], "html string").select(pages.extract_text("html", weights).alias("text"))
+    assert none.count() == 0
+
+
+def test_account_numbers_beside_capitalised_words():
+    key = b"k" * 32
+    # Well-known example account numbers of several countries.
+    for account in ("ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO9386011117947"):
+        new = pseudonyms.pseudonymise(account, key)
+        assert new != account and new[:2] == account[:2] and len(new) == len(account)
+        for form in ("{} BIC", "IBAN {} PAID IN FULL", "AB12 {} EUR", "to {}.", "X1 {} {}"):
+            assert pseudonyms.pseudonymise(form.format(account, account), key) == form.format(new, new)
+    plain = "AB12 " + "A" * 5000 + "a"
+    assert pseudonyms.pseudonymise(plain, key) == plain
+
+
+def test_ordinary_words_after_a_secrets_name_stay():
+    key = b"k" * 32
+    for text in ("The secret: patience wins.", "Password: Required field", "token: well-known"):
+        assert pseudonyms.pseudonymise(text, key) == text
+    # Made-up secrets.
+    for text, value in {'secret: "patience"': "patience", "password=patience": "patience", "token: abc123def": "abc123def", "auth: aBcdefgh": "aBcdefgh"}.items():
+        assert value not in pseudonyms.pseudonymise(text, key)
+
+
 def test_water_filling(spark):
     rows = [("a", "a", 100, 5.0), ("b", "b", 10, 5.0), ("c", "c", 1, 1.0), ("d", "d", 500, 2.0), ("e", "e", 0, 1.0)]
     table = spark.createDataFrame(rows, "source_key string, source string, source_size bigint, weight double")
