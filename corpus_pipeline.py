@@ -32,6 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def replace_private_values(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
     replaced = docs.withColumn("text", replace_personal_data("text", key="corpus"))
+    if "n_chars" not in docs.columns:
+        return replaced
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
