@@ -21,7 +21,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.words import batches, hash_words, mix, shingles
@@ -65,9 +65,9 @@ def min_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, grams, bands, sketch) of every row; `sketch` keeps one byte of each MinHash value."""
+    """(doc_id, node, content, grams, bands, sketch) of every row; `sketch` keeps one byte of each MinHash value."""
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("content", pa.binary()), ("grams", pa.int64())]
+        [("doc_id", pa.int64()), ("node", pa.binary()), ("content", pa.binary()), ("grams", pa.int64())]
         + [("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]
     )
 
@@ -82,7 +82,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
                 sketch = (values >> np.uint64(16)).astype(np.uint8)
                 columns = [
-                    batch.column(0).slice(start, end - start),
+                    *[batch.column(i).slice(start, end - start) for i in (0, 2)],
                     pa.array(content.tolist(), pa.binary()),
                     pa.array(grams.astype(np.int64)),
                     pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())),
@@ -90,11 +90,16 @@ def signatures(docs: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        sign, "doc_id bigint, content binary, grams bigint, bands array<bigint>, sketch binary"
+    return docs.select(F.col("doc_id").cast("bigint"), "text", text_name().alias("node")).mapInArrow(
+        sign, "doc_id bigint, node binary, content binary, grams bigint, bands array<bigint>, sketch binary"
     )
 
 
+def text_name() -> Column:
+    """What a text is known by, whatever the ids of its rows: a digest, the same for a null and an empty text."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def in_cells(rows: DataFrame, key: str, order: str, block: int) -> DataFrame:
     """Add `cell`, `part` (0 or 1) and `paired` to rows that share a `key` with others; the rest is left out.
 
@@ -219,21 +224,13 @@ def _verified_links(cell: pd.DataFrame) -> pd.DataFrame:
     return _as_bunches(cell, first, texts=links.sum(axis=1), documents=links @ cell["copies"].to_numpy())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Class and number of links of every row of `docs` (doc_id, text).
-
-    Returns doc_id, class_id (the smallest doc_id of the class), n_links
-    (other documents with a similarity of 0.8 or more, copies included) and
-    n_text_links (the different texts among them).  Texts of one to four words
-    have one gram made of all their words.  A null or empty text, or one without
-    words, is in a class of its own with no links.  Repeated rows are copies of
-    each other.  Other columns are ignored.
-    """
+def _classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, node, class, documents, texts) of every row of `docs`: its text's name, its class and its links."""
     spark = docs.sparkSession
     signed = store_table(spark, signatures(docs), "signatures")
     worded = signed.where("grams > 0")
     texts = worded.groupBy("content").agg(
-        F.min("doc_id").alias("node"),
+        F.min("node").alias("node"),
         F.count("*").alias("copies"),
         F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch"),
@@ -242,26 +239,53 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     met = in_cells(texts.select("node", F.explode("bands").alias("band")), "band", "node", BUCKET_BLOCK)
     buckets = met.drop("band").join(texts.select("node", "sketch"), "node")
-    candidates = by_cell(buckets, _plausible_links, "node bigint, bunch bigint")
+    candidates = by_cell(buckets, _plausible_links, "node binary, bunch bigint")
     groups = _connected(candidates)
 
     met = in_cells(groups.select("node", "component"), "component", "node", GROUP_BLOCK)
     members = met.drop("component").join(texts.select("node", "copies"), "node")
-    whole = members.join(docs.select(F.col("doc_id").cast("bigint").alias("node"), "text"), "node")
+    # Copies of a text have its name too; one of them is enough.
+    named = docs.select(text_name().alias("node"), "text").join(groups.select("node"), "node", "left_semi")
+    whole = members.join(named.dropDuplicates(["node"]), "node")
     links = store_table(
         spark,
-        by_cell(whole, _verified_links, "node bigint, bunch bigint, texts bigint, documents bigint"),
+        by_cell(whole, _verified_links, "node binary, bunch bigint, texts bigint, documents bigint"),
         "links",
     )
     counts = links.groupBy("node").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
-    classes = texts.select("content", "node", "copies").join(counts, "node", "left").join(_connected(links), "node", "left")
-    found = signed.select("doc_id", "content", "grams").join(classes, "content", "left")
-    alone = F.col("grams") == 0
+    linked = texts.select("content", F.col("node").alias("first"), "copies").join(
+        counts.withColumnRenamed("node", "first"), "first", "left"
+    )
+    linked = linked.join(_connected(links).withColumnRenamed("node", "first"), "first", "left")
+    found = signed.select("doc_id", "node", "content", "grams").join(linked, "content", "left")
     return found.select(
         "doc_id",
-        F.when(alone, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("class_id"),
-        F.when(alone, F.lit(0)).otherwise(F.coalesce("documents", F.lit(0)) + F.col("copies") - 1).cast("bigint").alias("n_links"),
-        F.coalesce("texts", F.lit(0)).cast("bigint").alias("n_text_links"),
+        "node",
+        F.when(F.col("grams") > 0, F.coalesce("component", "first")).alias("class"),
+        (F.coalesce("documents", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("documents"),
+        F.coalesce("texts", F.lit(0)).alias("texts"),
+    )
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Class and number of links of every row of `docs` (doc_id, text).
+
+    Returns doc_id, class_id (the smallest doc_id of the class), n_links
+    (other documents with a similarity of 0.8 or more, copies included) and
+    n_text_links (the different texts among them).  Texts of one to four words
+    have one gram made of all their words.  A null or empty text, or one without
+    words, is in a class of its own with no links.  Repeated rows are copies of
+    each other.  Texts are known by their content, so rows without an id, or with
+    another text's id, have their links too; a class without any id has a null
+    class_id.  Other columns are ignored.
+    """
+    rows = store_table(docs.sparkSession, _classes(docs), "near_duplicates")
+    names = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    return rows.join(names, "class", "left").select(
+        "doc_id",
+        F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.col("documents").cast("bigint").alias("n_links"),
+        F.col("texts").cast("bigint").alias("n_text_links"),
     )
 
 
@@ -275,14 +299,16 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without near-duplicates: of each class only the row with the smallest doc_id stays.
 
     Rows are told apart by id and text, so different texts that share an id are
-    judged each on its own.  Of rows that repeat both, one stays.  Rows without
-    an id stay as they are.
+    judged each on its own.  Of rows that repeat both, one stays, and so does one of all rows
+    without words that share an id.  Rows without an id stay as they are.
     """
-    rows = docs.where(F.col("doc_id").isNotNull()).withColumn("_row", F.xxhash64("doc_id", "text"))
-    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    named = classes.select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row")
-    first = named.groupBy("class_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row")).select("_row")
-    kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    known = docs.where(F.col("doc_id").isNotNull())
+    rows = _classes(known)
+    # A text without words is a class of its own, with each of its ids.
+    apart = F.when(F.col("class").isNull(), F.col("doc_id"))
+    first = rows.groupBy(F.coalesce("class", "node").alias("text"), apart.alias("apart")).agg(F.min(F.struct("doc_id", "node")).alias("kept")).select("kept")
+    whole = known.select(F.struct(*[known[c] for c in known.columns]).alias("row"), F.struct(F.col("doc_id").cast("bigint"), text_name().alias("node")).alias("kept"))
+    kept = whole.join(first, "kept", "left_semi").dropDuplicates(["kept"]).select("row.*")
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

@@ -279,6 +279,20 @@ def test_different_texts_with_one_id_both_stay(spark):
     assert {tuple(r) for r in kept} == {(3, one), (7, other), (None, one)} and len(kept) == 3
 
 
+def test_links_do_not_depend_on_ids(spark):
+    # Made-up texts: near copies without an id, and one whose near copy has another text's id.
+    one, other = " ".join(f"a{i}" for i in range(80)), " ".join(f"b{i}" for i in range(80))
+    rows = [(None, one), (None, one + " end"), (5, other), (5, "something else entirely in here"), (8, other + " end"), (9, None), (None, "")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id bigint, text string, _row string, node int")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in found) == sorted(
+        [("None", "None", 1)] * 2 + [("5", "5", 1), ("5", "5", 0), ("8", "5", 1), ("9", "9", 0), ("None", "None", 0)]
+    )
+    kept = near_duplicates.keep_one_per_class(docs)
+    assert kept.columns == docs.columns and {r._row for r in kept.collect()} == {"x"}
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["5", "5", "9", "None", "None", "None"]
+
+
 def test_large_buckets_meet_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", 7)
     monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", 5)
