@@ -60,7 +60,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = special_as_text
         added = [] if special_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole_only = re.compile("|".join([_UNUSUAL.pattern, *map(re.escape, added)]))
+        self._added = added
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self._end = array("I", [end_id]).tobytes()
@@ -99,7 +99,7 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return self._end
-        if self._split is None or self._whole_only.search(text):
+        if self._split is None or _UNUSUAL.search(text) or any(a in text for a in self._added):
             return self._whole(text) + self._end
         return self._by_pieces(text) + self._end
 
