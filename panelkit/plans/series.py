@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import forecast, series
+from panelkit.operators import common_path, forecast, series
 from panelkit.plans import common
 from panelkit.sources import fresh_dir, write_table
 
@@ -35,6 +35,15 @@ def state_forecast(spark: SparkSession, data_dir: str, out: str | None = None) -
     return forecast.state_forecast(spark.read.schema(areas.schema).parquet(path))
 
 
+def common_debt_path(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How strongly each area follows the debt path that all areas share; the path is written under `out/path`."""
+    known = common.view(spark, data_dir).where("cbsa is not null")
+    areas, path = common_path.common_path(series.quarterly_values(known, "cbsa"))
+    quarter = path.selectExpr("(q - 1) div 4 as year", "(q - 1) % 4 + 1 as qtr", "path")
+    write_table(quarter, f"{out or fresh_dir(spark, 'common_debt_path')}/path")
+    return areas
+
+
 # Reference SQL (DuckDB) for the reports above, with joins on calendar quarters instead of windows.
 _N = common.NORMALIZED_PANEL_SQL
 _USABLE = "qtr BETWEEN 1 AND 4 AND isfinite(mid) AND mid > 0"

@@ -10,7 +10,7 @@ import pytest
 
 from panelkit.operators import drivers, growth, name_typos, peers, series, spread
 from panelkit.plans import common, comparisons
-from panelkit.plans.series import state_forecast
+from panelkit.plans.series import common_debt_path, state_forecast
 from tests.conftest import table_dir
 
 
@@ -91,6 +91,30 @@ def test_state_forecasts_add_up_and_beat_the_last_value(spark, scale, tmp_path):
     assert error < (states["held_last"] - states["held_actual"]).abs().sum()
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_common_path_equals_alternating_regressions(spark, scale, tmp_path):
+    data = table_dir(scale)
+    found = common_debt_path(spark, data, out=str(tmp_path / "p")).toPandas().set_index("cbsa").sort_index()
+    known = series.quarterly_values(common.view(spark, data).where("cbsa is not null"), "cbsa").toPandas()
+    logs = np.log(known.pivot(index="cbsa", columns="q", values="value").sort_index())
+    logs = logs[logs.notna().sum(axis=1) >= 8]
+    assert list(found.index) == list(logs.index) and (found["quarters"] == logs.notna().sum(axis=1)).all()
+    y, seen = logs.fillna(0.0).to_numpy(), logs.notna().to_numpy()
+    path = np.linspace(0, 1, y.shape[1])
+    n = seen.sum(axis=1)
+    for _ in range(6000):  # fit the areas to the path, then the path to the areas
+        mean, level = (seen @ path) / n, y.sum(axis=1) / n
+        slope = ((y @ path) - n * mean * level) / (seen @ path**2 - n * mean**2)
+        free = np.where(seen, y - (level - slope * mean)[:, None], 0.0)
+        path = (slope @ free) / (slope**2 @ seen)
+    assert found["sensitivity"].to_numpy() == pytest.approx(slope / slope.mean(), abs=1e-6)
+    error = np.where(seen, y - (level - slope * mean)[:, None] - slope[:, None] * path, 0.0)
+    own = np.where(seen, y - level[:, None], 0.0)
+    assert found["explained"].to_numpy() == pytest.approx(1 - (error**2).sum(axis=1) / (own**2).sum(axis=1), abs=1e-6)
+    written = spark.read.parquet(str(tmp_path / "p" / "path")).orderBy("year", "qtr").toPandas()["path"].to_numpy()
+    assert written == pytest.approx((path - path[0]) * slope.mean(), abs=1e-6) and written[0] == 0
+
+
 def one_error(a: str, b: str) -> bool:
     letters = set(a + b)
     near = {a[:i] + a[i + 1 :] for i in range(len(a))} | {a[:i] + x + a[i:] for i in range(len(a) + 1) for x in letters}
