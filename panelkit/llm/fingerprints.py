@@ -45,21 +45,34 @@ def root(tree: Column | str) -> Column:
     return F.sha2(F.array_join(F.transform(tree, lambda s: s["hash"]), ""), 256)
 
 
-def edited_paragraphs(tree: Column, other: Column) -> Column:
-    """(section, paragraph) places, from 0, of the paragraphs of `tree` that `other` lacks.
+def _first_difference(one: Column, other: Column) -> Column:
+    """Place, from 0, of the first pair of hashes that differ; null if the lists are equal."""
+    place = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), F.lit(False))
+    return F.when(place > 0, (place - 1).cast("int"))
 
-    Sections whose own hash is in `other` have no such paragraphs.
+
+def _paragraphs(tree: Column, section: Column) -> Column:
+    return F.coalesce(F.get(tree, section)["paragraphs"], F.array().cast("array<string>"))
+
+
+def edit_start(tree: Column | str, other: Column | str) -> Column:
+    """(section, paragraph), from 0, where two trees begin to differ; null for equal trees.
+
+    Only the section whose hash differs first is looked into.
     """
-    unchanged = F.transform(other, lambda s: s["hash"])
-    known = F.flatten(F.transform(other, lambda s: s["paragraphs"]))
-    lacking = F.transform(
-        tree,
-        lambda s, i: F.filter(
-            F.transform(s["paragraphs"], lambda p, j: F.struct(i.alias("section"), j.alias("paragraph"), p.alias("hash"))),
-            lambda p: ~F.array_contains(unchanged, s["hash"]) & ~F.array_contains(known, p["hash"]),
-        ),
-    )
-    return F.transform(F.flatten(lacking), lambda p: F.struct(p["section"], p["paragraph"]))
+    tree, other = (F.col(t) if isinstance(t, str) else t for t in (tree, other))
+    section = _first_difference(*(F.transform(t, lambda s: s["hash"]) for t in (tree, other)))
+    paragraph = _first_difference(_paragraphs(tree, section), _paragraphs(other, section))
+    return F.when(section.isNotNull(), F.struct(section.alias("section"), paragraph.alias("paragraph")))
+
+
+def edit_end(tree: Column | str, other: Column | str) -> Column:
+    """(section, paragraph), counted from 0 at the end of the texts, of the last difference; null for equal trees."""
+
+    def reverse(t: Column | str) -> Column:
+        return F.transform(F.reverse(t), lambda s: F.struct(s["hash"].alias("hash"), F.reverse(s["paragraphs"]).alias("paragraphs")))
+
+    return edit_start(reverse(tree), reverse(other))
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -121,7 +134,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The copy's second half is replaced by the beginning of the next document, so
     `near_edited` shows how a large edit shows up, beside the likeness of
-    neighbouring documents.
+    neighbouring documents, and `edit_start` and `edit_end` say between which
+    paragraphs, counted from either end, the copy differs.
     """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     text = F.coalesce("text", F.lit(""))
@@ -131,7 +145,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = F.concat(
         F.substring(F.col("text"), F.lit(1), F.length("text") - replaced), F.substring(F.col("next_text"), F.lit(1), replaced)
     )
-    copies = pairs.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    copies = pairs.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), "fingerprint", "next_fingerprint", "text", edited.alias("edited"))
+    copies = copies.withColumns({"tree": merkle_tree("text"), "edited_tree": merkle_tree("edited")})
     printed = copies.select(
         "doc_id",
         "n_chars",
@@ -139,6 +154,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "fingerprint",
         fingerprint("edited").alias("edited_fingerprint"),
         "next_fingerprint",
+        edit_start("edited_tree", "tree").alias("edit_start"),
+        edit_end("edited_tree", "tree").alias("edit_end"),
     )
     return printed.select(
         "doc_id",
@@ -148,4 +165,6 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        "edit_start",
+        "edit_end",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import html
 import os
 import random
@@ -114,10 +115,35 @@ def test_fingerprints(docs, texts, nothing):
 
 
 def test_edits_are_located(spark):
-    table = spark.createDataFrame([("a\nb\n\nc\nd", "a\nb\n\nc\nX"), ("a", "a")], "old string, new string")
+    rows = [("a\nb\n\nc\nd", "a\nb\n\nc\nX"), ("a", "a"), ("a\nb\nc", "a\nnew\nb\nc"), ("a\n\nb", "a\n\nb\n\nc"), (None, "a")]
+    table = spark.createDataFrame(rows, "old string, new string")
     old, new = fingerprints.merkle_tree("old"), fingerprints.merkle_tree("new")
-    places = [[tuple(p) for p in r[0]] for r in table.select(fingerprints.edited_paragraphs(new, old)).collect()]
-    assert places == [[(1, 1)], []]
+    ends = table.select(fingerprints.edit_start(new, old), fingerprints.edit_end(new, old)).collect()
+    places = [tuple(p and tuple(p) for p in r) for r in ends]
+    # A last line without a line feed differs from the same line with one.
+    assert places == [((1, 1), (0, 0)), (None, None), ((0, 1), (0, 2)), ((1, 0), (0, 0)), ((0, 0), (0, 0))]
+
+
+def test_fingerprint_query_equals_plain_python(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table = fingerprints.document_fingerprints(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+    whole = [t or "" for t in texts]
+    following = [*whole[1:], whole[0]]
+    edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(whole, following)]
+    assert table["n_chars"].tolist() == [len(t) for t in whole]
+    assert table["edited_sha256"].tolist() == [hashlib.sha256(t.encode()).hexdigest() for t in edited]
+    assert table["edit_start"].isna().tolist() == [a == b for a, b in zip(whole, edited)]
+    runs = re.compile(r"(?:\S++(?<![.!?])\s++){0,3}+\S*+\s*+")
+
+    def shared(one: str, other: str) -> float:
+        a, b = ({r for r in runs.findall(t) if r} for t in (one, other))
+        return 1.0 if one == other else 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
+
+    for column, others in (("near_edited", edited), ("near_next", following)):
+        exact = np.array([shared(a, b) for a, b in zip(whole, others)])
+        small = np.array([len(runs.findall(a + b)) < fingerprints.SKETCH for a, b in zip(whole, others)])
+        error = np.abs(table[column].to_numpy() - exact)
+        assert small.sum() > 40 and error[small].max() < 1e-9 and error.max() < 0.2
 
 
 def test_shards_are_balanced_and_gapless(spark, nothing):
@@ -307,14 +333,29 @@ def test_selection_on_held_out_labels(spark, nothing):
     data = table_dir("sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(data, f"{t}.parquet")) for t in ("documents", "labels"))
     known = labels.where("doc_id % 2 = 0")
-    weighed, lowest, _ = selection.select(docs, known)
-    held = weighed.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    weighed, lowest = selection.select(docs, known)
+    held = weighed.select("row.doc_id", "key").join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     kept, wanted = held["key"] >= lowest, (held["quality"] == 1) & (held["toxic"] == 0)
     assert kept[wanted].mean() > 0.95 and kept[held["quality"] == 0].mean() < 0.05 and kept[held["toxic"] == 1].mean() < 0.25
     assert selection.keep_selected(nothing, labels).count() == 0
     assert selection.keep_selected(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_ngram_counts_and_weights_equal_brute_force(spark):
+    # Made-up texts: "spam" is common in the corpus and no wanted text has it, yet no label names it.
+    rows = [(i, f"good words number{i} here") for i in range(60)] + [(100 + i, f"spam words number{i}") for i in range(30)]
+    docs = spark.createDataFrame([*rows, (None, "spam"), (7, None)], "doc_id bigint, text string").repartition(3)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id bigint, quality int, toxic int")
+    weights = selection.learn_weights(docs, labels)
+    assert not weights["poor"].any() and not weights["toxic"].any()
+    features = selection.MODELS["raw"]
+    spam = features.of(["spam"])[1][0]
+    ratio = np.log(features.smoothing / (31 / 92 + features.smoothing))
+    assert np.flatnonzero(weights["raw"]).tolist() == [spam] and weights["raw"][spam] == pytest.approx(ratio, rel=1e-5)
+    kept = selection.keep_selected(docs, labels)
+    assert kept.columns == docs.columns and kept.where("text like 'spam%'").count() == 0 and kept.count() == 61
+
+
 def test_quality_counts_equal_brute_force(docs, texts, nothing):
     table = rules.apply_rules(docs).toPandas().sort_values("doc_id")
 
