@@ -21,6 +21,9 @@ from panelkit.operators.growth import GROWTH_COLUMNS, years_between
 
 PERIOD_KEY = ("cbsa", "year", "qtr")
 
+# Up to this many codes are named in the scan's own filter, so files without them are skipped.
+NAMED_CODES = 1_000
+
 MERGED_COLUMNS = ("row_id", "update_id", "cbsa", "year", "qtr", "low", "high", "mid")
 
 
@@ -171,6 +174,26 @@ def growth_after_updates(panel: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def refreshed_growth(
+    previous: DataFrame, panel: DataFrame, updates: DataFrame, since: datetime, until: datetime
+) -> DataFrame:
+    """`previous`, the merged panel's growth table as of `since`, brought up to `until`.
+
+    Only areas with a message received in between are computed again, from
+    their panel rows and all their messages; the other rows are taken over.
+    An area whose last observation is withdrawn leaves the table.
+    """
+    arrived = (F.col("received_at") > F.lit(since)) & (F.col("received_at") <= F.lit(until))
+    touched = updates.where(arrived).select(normalize_key("cbsa").alias("cbsa")).where("cbsa is not null").distinct()
+    codes = [r["cbsa"] for r in touched.limit(NAMED_CODES + 1).collect()]
+    if len(codes) <= NAMED_CODES:
+        panel = panel.where(F.col("cbsa").isin(codes))
+    else:
+        panel = panel.join(touched, "cbsa", "left_semi")
+    winners = latest_updates(updates, until).join(touched, "cbsa", "left_semi")
+    return previous.join(touched, "cbsa", "left_anti").unionByName(growth_after_updates(panel, winners))
+
+
 def revision_history(updates: DataFrame) -> DataFrame:
     """Per normalised area-quarter of the feed: how often and how it was revised.
 

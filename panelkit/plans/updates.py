@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import completeness, population, updates
 from panelkit.operators.filters import default_view
+from panelkit.operators.growth import GROWTH_COLUMNS
 from panelkit.plans import common
 from panelkit.sources import fresh_dir, shared_dir, write_table
-from panelkit.sources.snapshots import commit_version, latest_version
+from panelkit.sources.snapshots import commit_version, fingerprint, latest_version
 
 # The cut-off used by the as-of report unless another is given.
 DEFAULT_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
+# The next cut-off, one quarter later, up to which the growth table is refreshed.
+NEXT_CUTOFF = datetime(2023, 4, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def dedupe_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +95,43 @@ def growth_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.growth_after_updates(common.panel(spark, data_dir), winners)
 
 
+def growth_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    until: datetime = NEXT_CUTOFF,
+    since: datetime = DEFAULT_CUTOFF,
+    table: str | None = None,
+) -> DataFrame:
+    """The merged panel's growth table with all messages received by `until`, without computing every area again.
+
+    The table is kept in versions, one per cut-off.  The newest one up to
+    `until` is taken and the areas revised since then are replaced; only where
+    there is none yet is the table built whole, as of `since`.  A new delivery
+    of the panel starts a new table.  The feed may grow between calls by
+    messages received after the last cut-off.  Cut-offs carry a time zone.
+    """
+    if since > until:
+        raise ValueError(f"the first cut-off {since} is later than {until}")
+    panel, feed = common.panel(spark, data_dir), common.updates(spark, data_dir)
+    if table is None:
+        delivery, _ = fingerprint(spark, common.table_path(data_dir, common.PANEL_TABLE))
+        table = f"{shared_dir(spark)}/panelkit/growth_versions/{delivery}"
+
+    def number(cutoff: datetime) -> int:
+        return (cutoff - _EPOCH) // timedelta(microseconds=1)
+
+    found = latest_version(spark, table, number(until))
+    if found is None:
+        whole = updates.growth_after_updates(panel, updates.latest_updates(feed, since))
+        found = number(since), commit_version(spark, table, number(since), whole)
+    version, path = found
+    if version < number(until):
+        done = _EPOCH + timedelta(microseconds=version)
+        newer = updates.refreshed_growth(spark.read.parquet(path), panel, feed, done, until)
+        path = commit_version(spark, table, number(until), newer.select(*GROWTH_COLUMNS))
+    return spark.read.parquet(path)
+
+
 def refresh_population_estimates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the panel with population columns from the newest estimate vintage."""
     refreshed = population.refresh_population(
@@ -151,7 +192,7 @@ impact AS (
 )
 SELECT *, update_mid - panel_mid AS change FROM impact"""
 
-GROWTH_AFTER_UPDATES_SQL = f"""WITH {_N}, {common.winners_sql()}, {common.merged_sql()},
+_MERGED_GROWTH_SQL = f"""{common.merged_sql()},
 rows AS (
   SELECT *, year * 10 + qtr AS _t FROM merged
   WHERE cbsa IS NOT NULL AND year IS NOT NULL AND qtr IS NOT NULL AND mid IS NOT NULL
@@ -183,6 +224,10 @@ SELECT CBSA_NAME, cbsa, debt_start, debt_end, debt_years, debt_cagr, pop_2020, p
        {common.bucket_sql('debt_cagr', 'pop_cagr')} AS bucket, debt_cagr - pop_cagr AS gap_debt_minus_pop
 FROM rates"""
 
+GROWTH_AFTER_UPDATES_SQL = f"WITH {_N}, {common.winners_sql()}, {_MERGED_GROWTH_SQL}"
+
+GROWTH_REFRESH_SQL = f"WITH {_N}, {common.winners_sql('2023-04-01 00:00:00+00')}, {_MERGED_GROWTH_SQL}"
+
 _NEWEST_SQL = """
 newest AS (
   SELECT cbsa, vintage, CAST(POPESTIMATE2020 AS DOUBLE) AS p20, CAST(POPESTIMATE2021 AS DOUBLE) AS p21,

@@ -129,14 +129,16 @@ def commit_version(spark: SparkSession, root: str, version: int, df: DataFrame)
     return folder
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(version, folder) of the newest completed version under `root`, if any."""
+def latest_version(spark: SparkSession, root: str, up_to: int | None = None) -> tuple[int, str] | None:
+    """(version, folder) of the newest completed version under `root`, if any, or of the newest `up_to` a number."""
     hroot, fs = _hadoop_path(spark, root)
     if not fs.exists(hroot):
         return None
     folders = [str(s.getPath().toString()) for s in fs.listStatus(hroot) if s.isDirectory()]
     numbered = sorted(((_version_of(f), f) for f in folders if _version_of(f) is not None), reverse=True)
     for version, folder in numbered:
+        if up_to is not None and version > up_to:
+            continue
         done = _completed(spark, folder)
         if done is not None:
             return version, done

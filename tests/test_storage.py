@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from panelkit.operators import filters, growth
+from panelkit.operators import filters, growth, updates
+from panelkit.plans import common
 from panelkit.plans import growth as growth_plans
 from panelkit.functions import normalize_key
-from panelkit.plans.updates import current_merged_panel, panel_upsert_updates
+from panelkit.plans.updates import current_merged_panel, growth_refresh, panel_upsert_updates
 from panelkit.sources import fresh_dir, load_panel, read_csv, shared_dir, write_csv
 from panelkit.sources.snapshots import fingerprint, latest_version
 from panelkit.sources.panel import stored_panel
 from panelkit.sources.snapshots import commit_version, committed_versions, latest_version, read_versions
 from tests.conftest import table_dir
+from tests.frames import assert_same_rows
 
 
 def test_fresh_folders_are_distinct_and_under_the_shared_folder(spark):
@@ -98,3 +101,23 @@ def test_merged_panel_gets_a_new_version(spark, tmp_path):
     panel_upsert_updates(spark, data, table)
     assert latest_version(spark, table)[0] == 1
     assert current_merged_panel(spark, data, table).count() == first
+
+
+@pytest.mark.parametrize("named_codes", [1_000, 3])
+def test_refreshed_growth_equals_a_full_rebuild(spark, tmp_path, monkeypatch, named_codes):
+    monkeypatch.setattr(updates, "NAMED_CODES", named_codes)
+    data, table = table_dir("odd"), str(tmp_path / "growth")
+    feed, panel = common.updates(spark, data), common.panel(spark, data)
+    cutoffs = [datetime(year, 1, 1, tzinfo=timezone.utc) for year in (2018, 2019, 2022, 2030)]
+    tables = []
+    for cutoff in cutoffs[1:]:
+        got = growth_refresh(spark, data, cutoff, cutoffs[0], table).toPandas()
+        whole = updates.growth_after_updates(panel, updates.latest_updates(feed, cutoff)).toPandas()
+        assert_same_rows(got, whole)
+        tables.append(got)
+    assert not tables[0].equals(tables[-1])
+    # An earlier cut-off is still there and nothing is computed for it.
+    assert_same_rows(growth_refresh(spark, data, cutoffs[1], cutoffs[0], table).toPandas(), tables[0])
+    assert latest_version(spark, table, up_to=0) is None
+    with pytest.raises(ValueError):
+        growth_refresh(spark, data, cutoffs[0], cutoffs[1], table)
