@@ -5,7 +5,8 @@ for its share is held at `max_epochs` times its size, and what it cannot supply
 goes to the others in proportion to their weights until none is above its limit
 (capped water-filling).  A document is then repeated as often as its source's
 whole epochs say; the fraction left over takes the first documents of a seeded
-random order until their words fill it.
+random order until their words fill it.  Of rows that equal each other, and so
+share a place in that order, only as many are taken as fit.
 
 Only word counts are aggregated and sorted; texts are never shuffled.
 """
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.ordering import with_position
 from panelkit.plans.common import table_path
 from panelkit.sources.store import store_table
 
@@ -72,18 +74,34 @@ class Mixture:
     seed: int
     max_epochs: float
 
-    def copies(self) -> Column:
-        """Repetitions of a row that carries `draw` and the columns of `sources`."""
-        extra = (F.col("draw") <= F.col("last_draw")).cast("bigint")
-        return F.least(F.col("epochs") + extra, F.lit(int(-(-self.max_epochs // 1)))).cast("bigint")
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """`rows` (source_key, draw and more) with their source's plan and `copies`, how often each is taken."""
+        planned = rows.join(self.sources.drop("source"), "source_key")
+        partly = (F.col("draw") == F.col("last_draw")) & (F.col("last_taken") < F.col("last_rows"))
+        most = F.lit(int(-(-self.max_epochs // 1)))
+
+        def copies(extra: Column) -> Column:
+            return F.least(F.col("epochs") + extra.cast("bigint"), most).cast("bigint")
+
+        if self.sources.where("last_taken < last_rows").isEmpty():
+            return planned.withColumn("copies", copies(F.col("draw") <= F.col("last_draw")))
+        # Equal rows share a draw.  Where only some of them fit, they are stored once, numbered, and taken up to a place.
+        tied = planned.where(partly).withColumn("_place", F.monotonically_increasing_id())
+        tied = store_table(rows.sparkSession, tied, "mixture_ties")
+        numbered = with_position(tied.select("source_key", "_place", "last_taken"), ["source_key", "_place"])
+        first = numbered.groupBy("source_key").agg(F.min("position").alias("first"))
+        fits = numbered.join(F.broadcast(first), "source_key").where("position < first + last_taken")
+        upto = fits.groupBy("source_key").agg(F.max("_place").alias("_upto"))
+        some = tied.join(F.broadcast(upto), "source_key").withColumn("copies", copies(F.col("_place") <= F.col("_upto")))
+        others = planned.where(~partly).withColumn("copies", copies(F.col("draw") <= F.col("last_draw")))
+        return others.unionByName(some.drop("_place", "_upto"))
 
     def repeat(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, each as often as the mixture takes it, with the columns they came with."""
-        plan = self.sources.select("source_key", "epochs", "last_draw")
         whole = F.struct(*[docs[c] for c in docs.columns])
         rows = docs.select(whole.alias("row"), _source_key("source").alias("source_key"), _draw(self.seed).alias("draw"))
-        taken = rows.join(plan, "source_key").withColumn("copies", self.copies().cast("int")).where("copies > 0")
-        again = taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+        taken = self.counted(rows).where("copies > 0")
+        again = taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy"))
         return again.select("row.*")
 
 
@@ -119,21 +137,31 @@ def mix(docs: DataFrame, max_epochs: float = 3.0, seed: int = 0, weights: DataFr
     reached = bins.join(sources.select("source_key", "wanted"), "source_key").where(
         "before < wanted and wanted <= before + words"
     )
-    earlier = Window.partitionBy("source_key").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    inside = binned.join(reached.select("source_key", "bin", "before", "wanted"), ["source_key", "bin"]).withColumn(
-        "so_far", F.col("before") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    # Rows that equal each other have one draw, so each draw is one row here, however many copies it stands for.
+    draws = binned.join(reached.select("source_key", "bin", "before", "wanted"), ["source_key", "bin"])
+    draws = draws.groupBy("source_key", "bin", "before", "wanted", "draw").agg(
+        F.sum("size").alias("words"), F.count("*").alias("rows")
     )
-    taken = F.when(F.col("so_far") + F.col("size") / 2 <= F.col("wanted"), F.col("draw"))
-    last = inside.groupBy("source_key").agg(
-        F.coalesce(F.max(taken), F.shiftleft(F.min("bin"), shift) - 1).alias("last_draw")
+    earlier = Window.partitionBy("source_key").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    room = F.col("wanted") - F.col("before") - F.coalesce(F.sum("words").over(earlier), F.lit(0))
+    fitting = F.when(F.col("words") > 0, F.floor(F.col("room") * F.col("rows") / F.col("words") + 0.5))
+    fitting = F.coalesce(fitting, F.when(F.col("room") >= 0, F.col("rows")), F.lit(0))
+    fitted = draws.withColumn("room", room).withColumn("taken", F.least(fitting, "rows"))
+    some = F.when(F.col("taken") > 0, F.struct("draw", "taken", "rows"))
+    last = fitted.groupBy("source_key").agg(F.max(some).alias("last"), F.min("bin").alias("bin"))
+    last = last.select(
+        "source_key",
+        F.coalesce("last.draw", F.shiftleft("bin", shift) - 1).alias("last_draw"),
+        F.coalesce("last.taken", F.lit(0)).alias("last_taken"),
+        F.coalesce("last.rows", F.lit(0)).alias("last_rows"),
     )
-    sources = sources.join(last, "source_key", "left").withColumn("last_draw", F.coalesce("last_draw", F.lit(-1)))
+    sources = sources.join(last, "source_key", "left").fillna(-1, ["last_draw"]).fillna(0, ["last_taken", "last_rows"])
     return Mixture(sized, store_table(spark, sources, "mixture_sources"), seed, max_epochs)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mixture takes from every document of the folder."""
     mixture = mix(spark.read.parquet(table_path(data_dir, "documents")))
-    rows = mixture.sized.join(mixture.sources.drop("source"), "source_key").withColumn("copies", mixture.copies())
+    rows = mixture.counted(mixture.sized)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "copies", "source")

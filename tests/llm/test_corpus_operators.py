@@ -273,7 +273,7 @@ def test_water_filling(spark):
 
 def test_mixture_comes_near_its_targets(docs, nothing):
     mixture = mixing.mix(docs)
-    rows = mixture.sized.join(mixture.sources.drop("source"), "source_key").withColumn("copies", mixture.copies()).toPandas()
+    rows = mixture.counted(mixture.sized).toPandas()
     taken = (rows["size"] * rows["copies"]).groupby(rows["source_key"]).sum()
     miss = (taken - rows.groupby("source_key")["target"].first()).abs()
     assert (miss <= rows.groupby("source_key")["size"].max() / 2 + 1).all() and rows["copies"].max() <= 3
@@ -282,6 +282,23 @@ def test_mixture_comes_near_its_targets(docs, nothing):
     assert mixing.mix(nothing).repeat(nothing).count() == 0
 
 
+def test_only_as_many_equal_rows_are_taken_as_fit(spark):
+    # Made-up rows: a source of 1,000 copies of one row beside two sources of different rows.
+    rows = [(1, "eight words are in this text of copies", "a")] * 1000
+    rows += [(i, " ".join(["word"] * (i % 9)), "b" if i % 2 else None) for i in range(2, 900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(7)
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0), (None, 1.0)], "source string, weight double")
+    mixture = mixing.mix(docs, weights=weights)
+    counted = mixture.counted(mixture.sized).toPandas()
+    taken = (counted["size"] * counted["copies"]).groupby(counted["source_key"]).sum()
+    miss = (taken - counted.groupby("source_key")["target"].first()).abs()
+    assert len(counted) == len(rows) and (miss <= 4.5).all()
+    again = mixture.repeat(docs).groupBy("source").count().collect()
+    assert {r["source"]: r["count"] for r in again} == {
+        None if key == "null" else key[1:]: n for key, n in counted.groupby("source_key")["copies"].sum().items()
+    }
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, nothing):
     grams = []
     for text in texts:
