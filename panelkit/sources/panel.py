@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelkit.functions import (
     county_part,
     midpoint,
+    normalize_key,
     period_label,
     population_column,
     state_part,
@@ -182,8 +183,14 @@ def stored_delivery(
     check_columns(raw.columns)
     digest, size = fingerprint(spark, path)
     key = f"{digest}-w{key_width}-v{__version__}"
-    normalized = normalize_panel(with_raw_text(raw), key_width, keep=RAW_TEXT)
-    return materialized(spark, "normalized_panel", key, normalized, ["cbsa", "row_id"], size)
+    if ROW_ID not in raw.columns:
+        raw = raw.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+    def normalized(rows: DataFrame) -> DataFrame:
+        return normalize_panel(with_raw_text(rows), key_width, keep=RAW_TEXT)
+
+    order = [normalize_key("cbsa", key_width), F.col(ROW_ID).cast("bigint")]
+    return materialized(spark, "normalized_panel", key, raw, normalized, order, size)
 
 
 def stored_panel(

@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.sources.store import shared_dir
@@ -70,26 +71,29 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[str, int]:
     return hashlib.sha256(repr(tuple(found)).encode("utf-8")).hexdigest()[:32], int(found["bytes"])
 
 
-# Aim for stored files of about this many bytes of input.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Aim for stored files of about this many bytes of input.  Delivered text packs so well that
+# these are about a million rows, which one task can sort in a few hundred megabytes.
+TARGET_FILE_BYTES = 16 * 1024 * 1024
 
 
 def materialized(
     spark: SparkSession,
     name: str,
     key: str,
-    build: DataFrame,
-    cluster_by: list[str],
+    source: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    cluster_by: list[Column | str],
     source_bytes: int | None = None,
 ) -> DataFrame:
-    """Return the stored copy of `build` for `key`, writing it first if there is none.
-
-    The rows are range-partitioned on `cluster_by` before writing, which keeps
-    file sizes even when one value of the leading column is very frequent and
-    clusters each value's rows together for data skipping.  The file count
-    follows the input size (`source_bytes`, about 128 MB per file) with the
-    cluster's default parallelism as the floor, so small deliveries still
-    scan in parallel.
+    """Return the stored copy of `build(source)` for `key`, writing it first if there is none.
+
+    The source rows are range-partitioned on `cluster_by` before writing, which
+    keeps file sizes even when one value of the leading column is very frequent
+    and clusters each value's rows together for data skipping.  `build` must
+    keep rows apart and runs after that, since Spark reads the source twice to
+    find the ranges.  The file count follows the input size (`source_bytes`,
+    `TARGET_FILE_BYTES` per file) with the cluster's default parallelism as the
+    floor, so small deliveries still scan in parallel.
     """
     root = f"{shared_dir(spark)}/panelkit/{name}/{key}"
     done = _completed(spark, root)
@@ -100,11 +104,11 @@ def materialized(
             partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         else:
             partitions = max(floor, -(-int(source_bytes) // TARGET_FILE_BYTES))
-        layout = build.repartitionByRange(partitions, *cluster_by).sortWithinPartitions(*cluster_by)
-        layout.write.mode("errorifexists").parquet(folder)
+        layout = source.repartitionByRange(partitions, *cluster_by).sortWithinPartitions(*cluster_by)
+        build(layout).write.mode("errorifexists").parquet(folder)
         _mark_completed(spark, folder)
         done = folder
-    return spark.read.schema(build.schema).parquet(done)
+    return spark.read.schema(build(source).schema).parquet(done)
 
 
 def _version_of(folder: str) -> int | None:

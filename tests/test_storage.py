@@ -15,7 +15,7 @@ from panelkit.plans import growth as growth_plans
 from panelkit.functions import normalize_key
 from panelkit.plans.updates import current_merged_panel, growth_refresh, panel_upsert_updates
 from panelkit.sources import fresh_dir, load_panel, read_csv, shared_dir, write_csv
-from panelkit.sources.snapshots import fingerprint, latest_version
+from panelkit.sources.snapshots import fingerprint, latest_version, materialized
 from panelkit.sources.panel import stored_panel
 from panelkit.sources.snapshots import commit_version, committed_versions, latest_version, read_versions
 from tests.conftest import table_dir
@@ -121,3 +121,12 @@ def test_refreshed_growth_equals_a_full_rebuild(spark, tmp_path, monkeypatch, na
     assert latest_version(spark, table, up_to=0) is None
     with pytest.raises(ValueError):
         growth_refresh(spark, data, cutoffs[0], cutoffs[1], table)
+
+
+def test_a_large_delivery_is_stored_in_many_small_ranges(spark):
+    rows = spark.range(4000)
+    stored = materialized(spark, "layout", fresh_dir(spark, "x")[-32:], rows, lambda df: df.withColumn("twice", df.id * 2), ["id"], 400 << 20)
+    assert len(stored.inputFiles()) == 25
+    ranges = stored.selectExpr("input_file_name() as f", "id").groupBy("f").agg({"id": "count"}).collect()
+    assert max(r[1] for r in ranges) < 1000
+    assert stored.selectExpr("sum(id)", "sum(twice)").head()[:] == (7998000, 15996000)
