@@ -10,6 +10,7 @@ holds a large share of all rows still sends only one struct pair per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from panelkit.functions import (
     growth_bucket,
     growth_gap,
     percent,
+    period_label,
     population_column,
     round_half_even,
     time_order,
@@ -46,6 +48,9 @@ GROWTH_COLUMNS = (
 _START_FIELDS = ("period", "COUNTY", "STATE", "LSAD", "POPESTIMATE2020", "POPESTIMATE2022")
 _END_FIELDS = ("period",)
 
+# More than any row id, so that an earlier quarter always comes first.
+_ROW_IDS = Decimal(10**19)
+
 _DOUBLE_FIELDS = ("POPESTIMATE2020", "POPESTIMATE2022")
 
 
@@ -86,12 +91,7 @@ def endpoints(view: DataFrame, metric: str = "mid", keep: Column | None = None)
     as in a stream of raw text.
     """
     if keep is None:
-        rows = series_rows(view, metric)
-        return rows.groupBy("cbsa").agg(
-            F.min(endpoint_struct(rows, metric, _START_FIELDS)).alias("s"),
-            F.max(endpoint_struct(rows, metric, _END_FIELDS)).alias("e"),
-            F.count(F.lit(1)).alias("observations"),
-        )
+        return _hashed_endpoints(series_rows(view, metric), metric)
     kept = keep & F.col("cbsa").isNotNull() & F.col(metric).isNotNull()
     grouped = view.groupBy("cbsa").agg(
         F.min(F.when(kept, endpoint_struct(view, metric, _START_FIELDS))).alias("s"),
@@ -101,6 +101,40 @@ def endpoints(view: DataFrame, metric: str = "mid", keep: Column | None = None)
     return grouped.where(F.col("s").isNotNull())
 
 
+def _hashed_endpoints(rows: DataFrame, metric: str) -> DataFrame:
+    """The endpoints of `rows` without sorting them.
+
+    Spark aggregates structs and text by sorting all rows of a task, but numbers
+    in a hash table.  So time order and row id are packed into one number, and
+    rows are first grouped with their names and estimates, which hardly change
+    within an area.  Only those few groups per area are compared as structs.
+    """
+    names = [f for f in _START_FIELDS if f != "period"]
+    order = time_order("year", "qtr").cast("decimal(19,0)") * F.lit(_ROW_IDS) + F.coalesce("row_id", F.lit(-1))
+    numbers = {"row_id": F.col("row_id"), "year": F.col("year"), "qtr": F.col("qtr"), "value": F.col(metric).cast("double")}
+    slim = rows.select("cbsa", *[_field(rows, f).alias(f) for f in names], order.alias("_order"), *[c.alias(f"_{n}") for n, c in numbers.items()])
+    groups = slim.groupBy("cbsa", *names).agg(
+        F.min("_order").alias("_s"),
+        F.max("_order").alias("_e"),
+        *[F.min_by(f"_{n}", "_order").alias(f"_s_{n}") for n in numbers],
+        *[F.max_by(f"_{n}", "_order").alias(f"_e_{n}") for n in numbers],
+        F.count(F.lit(1)).alias("_rows"),
+    )
+
+    def end(side: str, fields: Sequence[str]) -> Column:
+        year, qtr = F.col(f"_{side}_year"), F.col(f"_{side}_qtr")
+        return F.struct(
+            time_order(year, qtr).alias("t"),
+            *[F.col(f"_{side}_{n}").alias(n) for n in numbers],
+            period_label(year, qtr).alias("period"),
+            *[F.col(f) for f in fields],
+        )
+
+    return groups.groupBy("cbsa").agg(
+        F.min(end("s", names)).alias("s"), F.max(end("e", ())).alias("e"), F.sum("_rows").alias("observations")
+    )
+
+
 def years_between(s: str = "s", e: str = "e") -> Column:
     return fractional_year(f"{e}.year", f"{e}.qtr") - fractional_year(f"{s}.year", f"{s}.qtr")
 

@@ -88,3 +88,22 @@ def test_positions_over_shuffled_input_are_consistent(spark):
     assert rows["position"].tolist() == list(range(1, 40001))
     expected = rows.sort_values(["s", "k"], ascending=[False, True])["k"].tolist()
     assert rows["k"].tolist() == expected
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_growth_endpoints_need_no_sort_of_the_panel_rows(spark):
+    # Made-up rows: a renamed area, a repeated quarter, and a later row filed before an earlier one.
+    rows = [(3, 2020, 1, 4.0, "A", 9.0), (2, 2020, 1, 2.0, "B", 8.0), (9, 2021, 2, 5.0, "B", 8.0), (8, 2021, 2, 7.0, "A", 9.0), (10, 2020, 4, 1.0, None, None)]
+    view = spark.createDataFrame(
+        [("00007", *r) for r in rows],
+        "cbsa string, row_id long, year long, qtr long, mid double, COUNTY string, POPESTIMATE2020 double",
+    )
+    ends = growth.endpoints(view)
+    first_step = [line for line in plan_of(ends) if "Aggregate" in line or "Sort " in line][-1]
+    assert "HashAggregate" in first_step
+    found = ends.head()
+    assert (found.s.row_id, found.s.value, found.s.COUNTY, found.s.POPESTIMATE2020, found.s.period) == (2, 2.0, "B", 8.0, "2020-Q1")
+    assert (found.e.row_id, found.e.value, found.e.period, found.observations) == (9, 5.0, "2021-Q2", 5)
