@@ -29,11 +29,12 @@ def newest_estimates(estimates: DataFrame) -> DataFrame:
 def refresh_population(panel: DataFrame, estimates: DataFrame) -> DataFrame:
     """Panel rows with their 2020-2022 estimates taken from the newest vintage where present.
 
-    The estimate side holds one row per area; Spark broadcasts it when its
-    measured size allows, otherwise the join shuffles and adaptive execution
+    The estimate side holds one row per area, so each task keeps its part of it
+    in a hash table and the panel rows pass by unsorted; the rows of a very
+    frequent code would not fit into memory for a sort.  Adaptive execution
     splits very large areas.
     """
-    newest = newest_estimates(estimates)
+    newest = newest_estimates(estimates).hint("shuffle_hash")
     joined = panel.join(newest, "cbsa", "left")
     replaced = {
         population_column(y): F.coalesce(F.col(f"_src_{y}"), F.col(population_column(y)))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelkit.operators import growth, trends
+from panelkit.operators import growth, population, trends
 from panelkit.operators.ordering import top_k_per_group, with_position
 from panelkit.plans import common
 from tests.conftest import table_dir
@@ -107,3 +107,16 @@ def test_growth_endpoints_need_no_sort_of_the_panel_rows(spark):
     found = ends.head()
     assert (found.s.row_id, found.s.value, found.s.COUNTY, found.s.POPESTIMATE2020, found.s.period) == (2, 2.0, "B", 8.0, "2020-Q1")
     assert (found.e.row_id, found.e.value, found.e.period, found.observations) == (9, 5.0, "2021-Q2", 5)
+
+
+def test_estimates_are_joined_without_sorting_the_panel(spark):
+    # Made-up rows; the second area has no estimate.
+    panel = spark.createDataFrame([(1, "00007", 1.0), (2, "00007", None), (3, "00008", 5.0), (4, None, 6.0)], "row_id long, cbsa string, POPESTIMATE2022 double")
+    estimates = spark.createDataFrame(
+        [("00007", 2022, 1, 1, 2), ("00007", 2023, 1, 1, 3)],
+        "cbsa string, vintage int, POPESTIMATE2020 long, POPESTIMATE2021 long, POPESTIMATE2022 long",
+    )
+    refreshed = population.refresh_population(panel, estimates)
+    assert any("ShuffledHashJoin" in line for line in plan_of(refreshed))
+    got = {r.row_id: (r.vintage, r.POPESTIMATE2022) for r in refreshed.collect()}
+    assert got == {1: (2023, 3.0), 2: (2023, 3.0), 3: (None, 5.0), 4: (None, 6.0)}
