@@ -1,10 +1,10 @@
 """Per-area growth: series endpoints, compound annual rates, quadrants and rankings.
 
-The growth table is one grouped aggregation.  Each area's first and last
-observations are the smallest and largest of a struct that leads with the sort
-key (time order, then row id) and carries the fields needed downstream.  The
-aggregation runs partially in every task before the exchange, so an area that
-holds a large share of all rows still sends only one struct pair per task.
+An area's first and last observations are found by a number that packs time order
+and row id.  Rows are grouped in a hash table first, in every task before the
+exchange, so an area that holds a large share of all rows still sends only a few
+groups per task.  These are then reduced to the smallest and largest struct per
+area, which carry the fields needed downstream.
 """
 
 from __future__ import annotations
