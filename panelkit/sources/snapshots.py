@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.parsing import as_column
 from panelkit.sources.store import shared_dir
 
 _DONE = "_COMMITTED"
@@ -76,6 +77,17 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[str, int]:
 TARGET_FILE_BYTES = 16 * 1024 * 1024
 
 
+def clustered(source: DataFrame, partitions: int, cluster_by: list[Column | str]) -> DataFrame:
+    """`source` in `partitions` ranges of `cluster_by`, each sorted.
+
+    The keys are computed once per row and kept as columns until the rows are sorted.
+    A sort by an expression evaluates it again for every comparison of two rows.
+    """
+    keys = {f"_by_{i}": as_column(c) for i, c in enumerate(cluster_by)}
+    keyed = source.withColumns(keys)
+    return keyed.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).drop(*keys)
+
+
 def materialized(
     spark: SparkSession,
     name: str,
@@ -104,8 +116,7 @@ def materialized(
             partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         else:
             partitions = max(floor, -(-int(source_bytes) // TARGET_FILE_BYTES))
-        layout = source.repartitionByRange(partitions, *cluster_by).sortWithinPartitions(*cluster_by)
-        build(layout).write.mode("errorifexists").parquet(folder)
+        build(clustered(source, partitions, cluster_by)).write.mode("errorifexists").parquet(folder)
         _mark_completed(spark, folder)
         done = folder
     return spark.read.schema(build(source).schema).parquet(done)

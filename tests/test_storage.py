@@ -15,7 +15,7 @@ from panelkit.plans import growth as growth_plans
 from panelkit.functions import normalize_key
 from panelkit.plans.updates import current_merged_panel, growth_refresh, panel_upsert_updates
 from panelkit.sources import fresh_dir, load_panel, read_csv, shared_dir, write_csv
-from panelkit.sources.snapshots import fingerprint, latest_version, materialized
+from panelkit.sources.snapshots import clustered, fingerprint, latest_version, materialized
 from panelkit.sources.panel import stored_panel
 from panelkit.sources.snapshots import commit_version, committed_versions, latest_version, read_versions
 from tests.conftest import table_dir
@@ -130,3 +130,13 @@ def test_a_large_delivery_is_stored_in_many_small_ranges(spark):
     ranges = stored.selectExpr("input_file_name() as f", "id").groupBy("f").agg({"id": "count"}).collect()
     assert max(r[1] for r in ranges) < 1000
     assert stored.selectExpr("sum(id)", "sum(twice)").head()[:] == (7998000, 15996000)
+
+
+def test_ranges_are_sorted_by_keys_computed_once(spark):
+    # Made-up codes, written in different ways.
+    rows = spark.createDataFrame([("7.0", 2), ("00003", 9), (" 7", 1)], "cbsa string, row_id long")
+    laid = clustered(rows, 1, [normalize_key("cbsa"), "row_id"])
+    assert [tuple(r) for r in laid.collect()] == [("00003", 9), (" 7", 1), ("7.0", 2)]
+    plan = laid._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (sort,) = [line for line in plan if "Sort [" in line]
+    assert "regexp" not in sort
