@@ -45,13 +45,14 @@ GROWTH_COLUMNS = (
 )
 
 # Fields carried by the endpoint structs besides the sort key and the value.
-_START_FIELDS = ("period", "COUNTY", "STATE", "LSAD", "POPESTIMATE2020", "POPESTIMATE2022")
+_NAME_FIELDS = ("COUNTY", "STATE", "LSAD", "POPESTIMATE2020", "POPESTIMATE2022")
+_START_FIELDS = ("period", *_NAME_FIELDS)
 _END_FIELDS = ("period",)
 
 # More than any row id, so that an earlier quarter always comes first.
 _ROW_IDS = Decimal(10**19)
 
-_DOUBLE_FIELDS = ("POPESTIMATE2020", "POPESTIMATE2022")
+_DOUBLE_FIELDS = ("POPESTIMATE2020", "POPESTIMATE2021", "POPESTIMATE2022")
 
 
 def _field(panel: DataFrame, name: str) -> Column:
@@ -91,7 +92,7 @@ def endpoints(view: DataFrame, metric: str = "mid", keep: Column | None = None)
     as in a stream of raw text.
     """
     if keep is None:
-        return _hashed_endpoints(series_rows(view, metric), metric)
+        return hashed_endpoints(series_rows(view, metric), metric)
     kept = keep & F.col("cbsa").isNotNull() & F.col(metric).isNotNull()
     grouped = view.groupBy("cbsa").agg(
         F.min(F.when(kept, endpoint_struct(view, metric, _START_FIELDS))).alias("s"),
@@ -101,37 +102,46 @@ def endpoints(view: DataFrame, metric: str = "mid", keep: Column | None = None)
     return grouped.where(F.col("s").isNotNull())
 
 
-def _hashed_endpoints(rows: DataFrame, metric: str) -> DataFrame:
-    """The endpoints of `rows` without sorting them.
+def hashed_endpoints(
+    rows: DataFrame, metric: str, names: Sequence[str] = _NAME_FIELDS, added: bool = False
+) -> DataFrame:
+    """The endpoints of `rows` without sorting them; `s` carries the fields in `names`.
 
     Spark aggregates structs and text by sorting all rows of a task, but numbers
     in a hash table.  So time order and row id are packed into one number, and
     rows are first grouped with their names and estimates, which hardly change
     within an area.  Only those few groups per area are compared as structs.
+
+    With `added`, rows without a row id come last within their quarter instead of
+    first, and `source` holds the `names` of the area's first row that has one
+    (null if no row has).
     """
-    names = [f for f in _START_FIELDS if f != "period"]
-    order = time_order("year", "qtr").cast("decimal(19,0)") * F.lit(_ROW_IDS) + F.coalesce("row_id", F.lit(-1))
+    unnumbered = F.lit(_ROW_IDS - 1 if added else -1)
+    order = time_order("year", "qtr").cast("decimal(19,0)") * F.lit(_ROW_IDS) + F.coalesce("row_id", unnumbered)
     numbers = {"row_id": F.col("row_id"), "year": F.col("year"), "qtr": F.col("qtr"), "value": F.col(metric).cast("double")}
     slim = rows.select("cbsa", *[_field(rows, f).alias(f) for f in names], order.alias("_order"), *[c.alias(f"_{n}") for n, c in numbers.items()])
+    numbered = [F.min(F.when(F.col("_row_id").isNotNull(), F.col("_order"))).alias("_first")] if added else []
     groups = slim.groupBy("cbsa", *names).agg(
         F.min("_order").alias("_s"),
         F.max("_order").alias("_e"),
         *[F.min_by(f"_{n}", "_order").alias(f"_s_{n}") for n in numbers],
         *[F.max_by(f"_{n}", "_order").alias(f"_e_{n}") for n in numbers],
         F.count(F.lit(1)).alias("_rows"),
+        *numbered,
     )
 
     def end(side: str, fields: Sequence[str]) -> Column:
         year, qtr = F.col(f"_{side}_year"), F.col(f"_{side}_qtr")
         return F.struct(
-            time_order(year, qtr).alias("t"),
+            F.col(f"_{side}").alias("order"),
             *[F.col(f"_{side}_{n}").alias(n) for n in numbers],
             period_label(year, qtr).alias("period"),
             *[F.col(f) for f in fields],
         )
 
+    source = [F.min(F.when(F.col("_first").isNotNull(), F.struct("_first", *names))).alias("source")] if added else []
     return groups.groupBy("cbsa").agg(
-        F.min(end("s", names)).alias("s"), F.max(end("e", ())).alias("e"), F.sum("_rows").alias("observations")
+        F.min(end("s", names)).alias("s"), F.max(end("e", ())).alias("e"), F.sum("_rows").alias("observations"), *source
     )
 
 

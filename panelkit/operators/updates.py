@@ -3,8 +3,9 @@
 Messages can arrive late and twice.  The value in force for an area-quarter
 is the message issued last (`reported_at`, ties to the larger id), whatever
 its arrival, so winners are a grouped maximum of a struct led by those two
-fields; copies of a message cannot change a maximum.  Merging is an anti join
-plus a union, which makes re-applying the same winners a no-op.
+fields; copies of a message cannot change a maximum.  Merging drops the panel
+rows of revised periods and adds the winners, which makes re-applying the same
+winners a no-op.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import cagr, entity_name, growth_bucket, growth_gap, midpoint, nan_to_null
-from panelkit.functions import normalize_key, time_order
-from panelkit.operators.growth import GROWTH_COLUMNS, years_between
+from panelkit.functions import normalize_key
+from panelkit.operators.growth import GROWTH_COLUMNS, hashed_endpoints, years_between
 
 PERIOD_KEY = ("cbsa", "year", "qtr")
 
@@ -66,7 +67,9 @@ def newest(messages: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(panel: DataFrame, winners: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def apply_updates(
+    panel: DataFrame, winners: DataFrame, carry: Sequence[str] = (), sources: DataFrame | None = None
+) -> DataFrame:
     """Merge winning messages into the panel.
 
     Every panel row of a period with a winner is dropped; an 'upsert' winner
@@ -75,11 +78,18 @@ def apply_updates(panel: DataFrame, winners: DataFrame, carry: Sequence[str] = (
     the same way.  Other rows, including rows without a key or period, stay
     unchanged with a null update id (or the id they already carry, when the
     panel is itself a merged panel).  `carry` names further panel columns to
-    keep (null on added rows).
+    keep; on added rows they come from `sources` (cbsa, source), one row per area,
+    and are null without it.
+
+    Panel rows meet the revised quarters of their area and year in a hash table,
+    unsorted.  An area's rows of a year stay together, so that grouping the result
+    by area moves few rows, and a very frequent code is still spread by year.
     """
     keys = list(PERIOD_KEY)
     previous_id = F.col("update_id") if "update_id" in panel.columns else F.lit(None).cast("bigint")
-    kept = panel.join(winners.select(*keys), keys, "left_anti").select(
+    revised = winners.groupBy("cbsa", "year").agg(F.collect_set("qtr").alias("_revised")).hint("shuffle_hash")
+    is_revised = F.coalesce(F.array_contains("_revised", F.col("qtr")), F.lit(False))
+    kept = panel.join(revised, ["cbsa", "year"], "left").where(~is_revised).select(
         "row_id",
         previous_id.alias("update_id"),
         *keys,
@@ -89,14 +99,17 @@ def apply_updates(panel: DataFrame, winners: DataFrame, carry: Sequence[str] = (
         *carry,
     )
     types = dict(panel.dtypes)
-    added = winners.where(F.col("op") == "upsert").select(
+    upserts = winners.where(F.col("op") == "upsert")
+    if sources is not None:
+        upserts = upserts.join(sources, "cbsa", "left")
+    added = upserts.select(
         F.lit(None).cast("bigint").alias("row_id"),
         F.col("update_id").cast("bigint"),
         *keys,
         "low",
         "high",
         midpoint("low", "high").alias("mid"),
-        *[F.lit(None).cast(types[c]).alias(c) for c in carry],
+        *[(F.lit(None).cast(types[c]) if sources is None else F.col(f"source.{c}")).alias(c) for c in carry],
     )
     return kept.unionByName(added)
 
@@ -139,23 +152,11 @@ def growth_after_updates(panel: DataFrame, winners: DataFrame) -> DataFrame:
         & F.col("qtr").isNotNull()
         & F.col("mid").isNotNull()
     )
-    order = [
-        time_order("year", "qtr").alias("t"),
-        F.col("row_id").isNull().alias("added"),
-        F.col("row_id"),
-    ]
-    point = F.struct(*order, F.col("year"), F.col("qtr"), F.col("mid").alias("value"))
-    source = F.when(
-        F.col("row_id").isNotNull(),
-        F.struct(*order, *[F.col(c) for c in _ATTRIBUTES]),
-    )
-    per_key = rows.groupBy("cbsa").agg(
-        F.min(point).alias("s"), F.max(point).alias("e"), F.min(source).alias("src")
-    )
+    per_key = hashed_endpoints(rows, "mid", _ATTRIBUTES, added=True)
     debt_years = years_between()
     debt_cagr = cagr("s.value", "e.value", debt_years)
-    pop_cagr = cagr("src.POPESTIMATE2020", "src.POPESTIMATE2022", F.lit(2.0))
-    name = F.when(F.col("src").isNotNull(), entity_name("src.COUNTY", "src.STATE"))
+    pop_cagr = cagr("source.POPESTIMATE2020", "source.POPESTIMATE2022", F.lit(2.0))
+    name = F.when(F.col("source").isNotNull(), entity_name("source.COUNTY", "source.STATE"))
     staged = per_key.select(
         name.alias("CBSA_NAME"),
         "cbsa",
@@ -163,8 +164,8 @@ def growth_after_updates(panel: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("e.value").alias("debt_end"),
         debt_years.alias("debt_years"),
         debt_cagr.alias("debt_cagr"),
-        F.col("src.POPESTIMATE2020").alias("pop_2020"),
-        F.col("src.POPESTIMATE2022").alias("pop_2022"),
+        F.col("source.POPESTIMATE2020").alias("pop_2020"),
+        F.col("source.POPESTIMATE2022").alias("pop_2022"),
         pop_cagr.alias("pop_cagr"),
     )
     return staged.select(

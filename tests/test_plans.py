@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelkit.operators import growth, reports, rollups
+from panelkit.operators import growth, reports, rollups, updates
 from panelkit.plans import common
 from tests.conftest import table_dir
 
@@ -56,3 +56,12 @@ def test_no_python_in_any_report(spark):
     ]
     for df in frames:
         assert "EvalPython" not in formatted(df)
+
+
+def test_the_feed_is_merged_without_sorting_the_panel(spark):
+    data = table_dir("sf0.001")
+    winners = updates.latest_updates(common.updates(spark, data))
+    plan = plan_text(updates.growth_after_updates(common.panel(spark, data), winners))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    (grouped,) = [line for line in plan.splitlines() if "partial_min_by" in line]
+    assert "HashAggregate" in grouped
