@@ -176,17 +176,19 @@ def recover_codes(panel: DataFrame) -> DataFrame:
 
     A row's name points to a code if exactly one code occurs with the same
     COUNTY and STATE anywhere in the panel.  A missing name points nowhere.
+    Only rows without a code are joined to the names; the others stay where they are.
     """
     known = panel.where(F.col("cbsa").isNotNull() & F.col("COUNTY").isNotNull())
     names = known.groupBy(F.col("COUNTY").alias("_county"), F.col("STATE").alias("_state")).agg(
         F.count_distinct("cbsa").alias("_codes"), F.min("cbsa").alias("_code")
     )
-    lost = F.col("cbsa").isNull()
-    same = lost & (F.col("COUNTY") == F.col("_county")) & F.col("STATE").eqNullSafe(F.col("_state"))
-    found = panel.join(names, same, "left")
-    return found.withColumns(
-        {
-            "candidates": F.when(lost, F.coalesce("_codes", F.lit(0))).cast("bigint"),
-            "recovered_cbsa": F.when(F.col("_codes") == 1, F.col("_code")),
-        }
-    ).drop("_county", "_state", "_codes", "_code")
+    same = (F.col("COUNTY") == F.col("_county")) & F.col("STATE").eqNullSafe(F.col("_state"))
+    found = panel.where(F.col("cbsa").isNull()).join(names, same, "left").select(
+        *panel.columns,
+        F.coalesce("_codes", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("_codes") == 1, F.col("_code")).alias("recovered_cbsa"),
+    )
+    coded = panel.where(F.col("cbsa").isNotNull()).withColumns(
+        {"candidates": F.lit(None).cast("bigint"), "recovered_cbsa": F.lit(None).cast("string")}
+    )
+    return coded.unionByName(found)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import entity_name, time_order
-from panelkit.operators.growth import growth_from_endpoints
+from panelkit.functions import entity_name
+from panelkit.operators.growth import growth_from_endpoints, hashed_endpoints
 from panelkit.operators.population import refresh_population
 from panelkit.operators.quality import recover_codes
 from panelkit.operators.updates import apply_updates
@@ -28,29 +28,20 @@ def released_panel(corrected: DataFrame, winners: DataFrame) -> DataFrame:
     period in the corrected panel, and null for areas new to it.
     """
     carried = [c for c in ATTRIBUTES if c in corrected.columns]
-    merged = apply_updates(corrected, winners, carry=carried)
-    sources = area_sources(corrected).withColumnRenamed("cbsa", "_cbsa")
-    joined = merged.join(sources, merged["cbsa"] == F.col("_cbsa"), "left")
-    added = F.col("row_id").isNull()
-    filled = {c: F.when(added, F.col(f"source.{c}")).otherwise(F.col(c)) for c in carried}
-    return joined.withColumns(filled).select(merged.columns)
+    return apply_updates(corrected, winners, carry=carried, sources=area_sources(corrected))
 
 
 def area_sources(panel: DataFrame) -> DataFrame:
     """(cbsa, source): each area's first row with a period, whose name and population stand for the area."""
     dated = panel.where("cbsa is not null and year is not null and qtr is not null")
     carried = [c for c in ATTRIBUTES if c in panel.columns]
-    first = F.min(F.struct(time_order("year", "qtr").alias("t"), "row_id", *carried))
-    return dated.groupBy("cbsa").agg(first.alias("source"))
+    return hashed_endpoints(dated, "mid", carried).select("cbsa", F.col("s").alias("source"))
 
 
 def released_growth(released: DataFrame, corrected: DataFrame) -> DataFrame:
     """The growth table of a released panel; names and population come from `area_sources` of the corrected one."""
     rows = released.where("cbsa is not null and year is not null and qtr is not null and mid is not null")
-    point = F.struct(
-        time_order("year", "qtr").alias("t"), F.col("row_id").isNull().alias("added"), "row_id", "year", "qtr", F.col("mid").alias("value")
-    )
-    ends = rows.groupBy("cbsa").agg(F.min(point).alias("s"), F.max(point).alias("e"))
+    ends = hashed_endpoints(rows, "mid", (), added=True).drop("source")
     ends = ends.join(area_sources(corrected), "cbsa", "left")
     start = F.col("s")
     for field in ("COUNTY", "STATE", "POPESTIMATE2020", "POPESTIMATE2022"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelkit.operators import growth, reports, rollups, updates
+from panelkit.operators import growth, quality, reports, rollups, updates
 from panelkit.plans import common
 from tests.conftest import table_dir
 
@@ -65,3 +65,8 @@ def test_the_feed_is_merged_without_sorting_the_panel(spark):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     (grouped,) = [line for line in plan.splitlines() if "partial_min_by" in line]
     assert "HashAggregate" in grouped
+
+
+def test_only_rows_without_a_code_are_joined_to_names(spark):
+    plan = plan_text(quality.recover_codes(common.panel(spark, table_dir("sf0.001"))))
+    assert "Union" in plan and "Filter isnull(cbsa" in plan
