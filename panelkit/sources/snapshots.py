@@ -53,6 +53,12 @@ def _mark_completed(spark: SparkSession, folder: str) -> None:
     fs.create(marker, False).close()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made with `fresh_dir` and that nothing else refers to."""
+    made, fs = _hadoop_path(spark, folder)
+    fs.delete(made, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[str, int]:
     """(digest, total bytes) of the files at `path`, a file or a folder of any depth.
 

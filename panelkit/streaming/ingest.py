@@ -14,7 +14,8 @@ from panelkit.sources.panel import (
     normalize_panel,
     with_raw_text,
 )
-from panelkit.sources.snapshots import commit_version, is_committed, read_versions
+from panelkit.sources.snapshots import commit_version, is_committed, read_versions, remove_own
+from panelkit.sources.store import fresh_dir, write_table
 from panelkit.streaming.runner import StreamingJob, launch, start
 
 
@@ -39,8 +40,8 @@ def ingest_stream(
 
     Required columns (and `row_id`, which identifies a line across restarts)
     are checked before the first batch.  Each micro-batch is normalised once
-    and held in memory while both outputs are written, so parsing is never
-    repeated for the split.  Every batch is committed as version `batch_id`
+    and kept in a file of its own while both outputs are written, so parsing is
+    never repeated for the split and no task holds its rows in memory.  Every batch is committed as version `batch_id`
     of each output; a replayed batch finds its versions committed and skips
     them, so a restart neither loses nor repeats a row.  Without
     `continuous_every` the job drains what has landed and returns; the job's
@@ -60,14 +61,16 @@ def ingest_stream(
         targets = [r for r in (clean_root, quarantine_root) if not is_committed(spark, r, batch_id)]
         if not targets:
             return
-        normalized = normalize_panel(with_raw_text(batch), keep=RAW_TEXT).persist()
+        normalized = normalize_panel(with_raw_text(batch), keep=RAW_TEXT)
+        held = fresh_dir(spark, "ingest_batch")
         try:
-            clean, quarantined = split_usable(normalized)
+            write_table(normalized, held)
+            clean, quarantined = split_usable(spark.read.schema(normalized.schema).parquet(held))
             outputs = {clean_root: clean, quarantine_root: quarantined}
             for root in targets:
                 commit_version(spark, root, batch_id, outputs[root])
         finally:
-            normalized.unpersist()
+            remove_own(spark, held)
 
     query = start(lines.writeStream.foreachBatch(publish), f"{out}/_checkpoints/ingest", continuous_every)
     clean_schema, quarantine_schema = output_schemas(spark, schema)

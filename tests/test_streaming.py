@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import normalize_key
 from panelkit.operators import filters, growth, quality, updates
-from panelkit.sources import load_panel
+from panelkit.sources import load_panel, shared_dir
 from panelkit.sources.panel import normalize_panel, with_raw_text, RAW_TEXT
 from panelkit.sources.snapshots import committed_versions
 from panelkit.streaming.feed import update_counts, updates_to_panel
@@ -60,6 +60,19 @@ def test_ingest_survives_restart(spark, panel_input):
     assert_same_rows(result.read("quarantine").toPandas(), quarantined.toPandas(), "quarantine")
 
 
+def test_ingest_holds_no_batch_in_memory(spark, monkeypatch):
+    landing, files = land_in_chunks("debt_panel", 1)
+    arrive(landing, files)
+
+    def refuse(self, *level):
+        raise RuntimeError("a batch was to be kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    job = ingest_stream(spark, landing, tempfile.mkdtemp(prefix="panelkit-ingest-"))
+    assert job.read("clean").count() > 0
+    assert not os.listdir(shared_dir(spark).removeprefix("file:") + "/panelkit/ingest_batch")
+
+
 def test_growth_stream_takes_late_rows(spark, panel_input):
     landing, files = land_in_chunks("debt_panel", 5)
     out = tempfile.mkdtemp(prefix="panelkit-growth-")
