@@ -30,6 +30,10 @@ def area_factsheets(view: DataFrame) -> DataFrame:
     without a finite midpoint has an empty series and no latest value or rank.
     """
     known = view.where(F.col("cbsa").isNotNull() & finite("mid"))
+    newest = F.max(F.struct("year", "qtr", "row_id", "period", "low", "high", "mid")).alias("newest")
+    latest = known.groupBy("cbsa").agg(newest).select(
+        "cbsa", F.col("newest.period").alias("latest_period"), F.col("newest.mid").alias("latest_mid")
+    )
     population = population_for_year("year", view.columns).alias("population")
     quarters = known.groupBy("cbsa", "year", "qtr").agg(
         F.max(F.struct("row_id", "period", "low", "high", "mid", population)).alias("row")
@@ -46,11 +50,10 @@ def area_factsheets(view: DataFrame) -> DataFrame:
     growth = growth_with_attributes(view).select(
         "cbsa", "CBSA_NAME", "state", "bucket", "debt_cagr", "pop_cagr", "gap_debt_minus_pop"
     )
-    whole = growth.join(series, "cbsa", "left")
-    latest = F.get("series", F.size("series") - 1)
-    whole = whole.withColumns({"latest_period": latest["period"], "latest_mid": latest["mid"]})
+    # Areas are ranked before their series are joined, so that these long arrays are neither sorted nor stored for it.
+    ranked = ranked_in_state(growth.join(latest, "cbsa", "left"), "latest_mid")
     empty = F.array().cast(series.schema["series"].dataType)
-    return ranked_in_state(whole, "latest_mid").select(
+    return ranked.join(series, "cbsa", "left").select(
         *growth.columns,
         "latest_period",
         "latest_mid",

@@ -9,8 +9,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from panelkit.operators import growth
+from panelkit.operators import factsheets, growth
+from panelkit.operators.filters import default_view
 from panelkit.plans import common, releases
+from panelkit.sources.panel import normalize_panel
 from tests.conftest import table_dir
 
 
@@ -41,6 +43,21 @@ def test_factsheets_match_a_walk_over_the_rows(spark, scale, tmp_path):
     assert len(lines) == len(sheets) and {json.loads(x)["bucket"] for x in lines} == {r.bucket for r in sheets.values()}
 
 
+def test_areas_are_ranked_without_their_series(spark, monkeypatch):
+    ranked = []
+    rank = factsheets.ranked_in_state
+    monkeypatch.setattr(factsheets, "ranked_in_state", lambda areas, value: ranked.append(areas) or rank(areas, value))
+    names = "row_id long, year string, qtr string, cbsa string, low string, high string, NAME string, POPESTIMATE2022 string"
+    rows = [(10 * area + q, "2021", str(q), f"{area}", "1", f"{area + q}", "Aford, AB", "9") for area in (1, 2, 3) for q in (1, 2)]
+    sheets = factsheets.area_factsheets(default_view(normalize_panel(spark.createDataFrame(rows, names))))
+    (areas,) = ranked
+    assert "array" in dict(sheets.dtypes)["series"]
+    assert areas.count() == 3 and not any("array" in kind for _, kind in areas.dtypes)
+    assert {r.cbsa: (r.latest_mid, r.state_rank, len(r.series)) for r in sheets.collect()} == {
+        "00001": (2.0, 3, 2), "00002": (2.5, 2, 2), "00003": (3.0, 1, 2)
+    }
+
+
 def test_release_writes_everything_and_repeats(spark, tmp_path):
     data = table_dir("odd")
     first = releases.quarterly_release(spark, data, out=str(tmp_path / "a")).orderBy("cbsa").collect()
